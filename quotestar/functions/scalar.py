@@ -46,21 +46,16 @@ def implied_decimal(c: Column | str, scale: int = 2) -> Column:
 def whole_units(c: Column | str, scale: int = 2) -> Column:
     """Digits with `scale` implied decimals, fraction truncated, as a long.
 
-    Raw 199 becomes 1; eighteen nines become sixteen nines.
+    Raw 199 becomes 1; eighteen nines become sixteen nines. The division is
+    exact decimal arithmetic and the cast to long truncates toward zero.
     """
-    return F.expr(f"cast({_sql(c)} as decimal(20,0)) div {10 ** scale}")
-
-
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("whole_units takes a column name")
+    return (_col(c).cast("decimal(20,0)") / F.lit(10**scale)).cast("long")
 
 
 def parse_trade_date(c: Column | str) -> Column:
     """yyyyMMdd text as a DateType; NULL when not a real calendar date."""
     text = _col(c)
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(text, "yyyyMMdd")
     # Round-trip so that only the exact 8-digit spelling of a real day passes.
     return F.when(
         is_digits(text) & (F.length(text) == 8) & (F.date_format(parsed, "yyyyMMdd") == text),

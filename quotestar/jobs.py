@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar.operators.graph import component_labels, component_sizes
+from quotestar.operators.keys import assign_ids, next_key_after
+from quotestar.operators.relational import insert_if_absent
 from quotestar.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from quotestar.operators.streaks import longest_runs
-from quotestar.plans import analytics, audits, quality, star
-from quotestar.sources.tables import read_stage
+from quotestar.plans import analytics, archive_reports, audits, quality, star
+from quotestar.sources import archives as zips
+from quotestar.sources import fixed_width, manifest
+from quotestar.sources.tables import read_archives, read_runs, read_stage
 
 
 def _fact(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -286,3 +290,83 @@ def security_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 def longest_trading_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's longest run of consecutive sessions with a quote."""
     return longest_runs(read_stage(spark, root), "cod_negociacao", "data_pregao")
+
+
+# --- landed archives and the run log ---------------------------------------
+
+
+def archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every numbered line of every readable landed archive."""
+    return zips.read_zip_lines(read_archives(spark, root))
+
+
+def archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines without the first and last line of each member."""
+    return zips.drop_header_and_trailer(archive_lines(spark, root))
+
+
+def parse_fixed_width(spark: SparkSession, root: str) -> DataFrame:
+    """Record lines cut into their 26 fields as trimmed text."""
+    return fixed_width.parse_fixed_width(archive_records(spark, root))
+
+
+def parse_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid record lines as typed staging rows."""
+    return fixed_width.parse_quotes(archive_records(spark, root))
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Record lines that cannot be staged, with the first reason."""
+    return fixed_width.quarantine_bad_records(archive_records(spark, root))
+
+
+def archive_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed archive: readable, member present, counts and trailer check."""
+    archives = read_archives(spark, root)
+    lines = zips.read_zip_lines(archives)
+    rejected = fixed_width.quarantine_bad_records(zips.drop_header_and_trailer(lines))
+    return archive_reports.archive_audit(zips.archive_status(archives), lines, rejected)
+
+
+def repeated_archive_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Archives landed more than once in a segment, and whether copies match."""
+    return archive_reports.repeated_archive_landings(read_archives(spark, root))
+
+
+def assign_stage_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed archive rows with ids continuing the staging key sequence."""
+    rows = parse_quotes(spark, root)
+    start = next_key_after(read_stage(spark, root))
+    return assign_ids(rows, ["source_path", "line_no"], start)
+
+
+def daily_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The archive each scheduled daily run must fetch."""
+    return manifest.daily_manifest(read_runs(spark, root))
+
+
+def missing_archives(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2023) -> DataFrame:
+    """Expected yearly and daily archives that never landed."""
+    expected = manifest.expected_archives(spark, read_runs(spark, root), first_year, last_year)
+    return manifest.missing_archives(expected, read_archives(spark, root))
+
+
+def run_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days of the daily schedule without a successful run."""
+    return archive_reports.run_log_gaps(read_runs(spark, root))
+
+
+def incremental_company_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The ticker dimension upserted with newly parsed archive rows."""
+    existing = star.dim_company(read_stage(spark, root))
+    incoming = assign_stage_ids(spark, root)
+    return insert_if_absent(existing, incoming, "cod_negociacao", ["nome_empresa"], "id_pregao")
+
+
+def incremental_security_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The share-class dimension upserted with newly parsed archive rows."""
+    existing = star.dim_security(read_stage(spark, root))
+    incoming = assign_stage_ids(spark, root)
+    return insert_if_absent(
+        existing, incoming, "especificacao_papel", ["num_distribuicao_papel", "cod_isin"], "id_pregao"
+    )
