@@ -18,10 +18,12 @@ from quotestar.operators.keys import assign_ids, next_key_after
 from quotestar.operators.relational import insert_if_absent
 from quotestar.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from quotestar.operators.streaks import longest_runs
-from quotestar.plans import analytics, archive_reports, audits, quality, star
+from quotestar.plans import analytics, archive_reports, audits, loads, quality, rebuild, star
+from quotestar.session import new_work_dir
+from quotestar.sinks.warehouse import StagingTable, StarCatalog
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width, manifest
-from quotestar.sources.tables import read_archives, read_runs, read_stage
+from quotestar.sources.tables import read_archives, read_runs, read_stage, table_path
 
 
 def _fact(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -370,3 +372,52 @@ def incremental_security_dimension(spark: SparkSession, root: str) -> DataFrame:
     return insert_if_absent(
         existing, incoming, "especificacao_papel", ["num_distribuicao_papel", "cod_isin"], "id_pregao"
     )
+
+
+# --- loads and the star rebuild ------------------------------------------------
+
+
+def _latest_run_date(spark: SparkSession, root: str) -> dt.date:
+    """The most recent daily run date in the run log (one scalar)."""
+    return manifest.run_dates(read_runs(spark, root)).agg(F.max("run_date")).collect()[0][0]
+
+
+def backfill_yearly_archives(
+    spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2023, target: str | None = None
+) -> DataFrame:
+    """Reset a staging table and load every landed yearly archive of the range."""
+    staging = StagingTable(spark, target or new_work_dir(spark, "backfill_yearly_archives"))
+    report = loads.backfill(spark, read_archives(spark, root), staging, first_year, last_year)
+    return report.appended
+
+
+def daily_quote_load(spark: SparkSession, root: str, run_date: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Append the previous weekday's archive for one run date (default: the latest run)."""
+    run_date = run_date or _latest_run_date(spark, root)
+    staging = StagingTable(spark, target or new_work_dir(spark, "daily_quote_load"), base=table_path(root, "quote_stage"))
+    report = loads.daily_loads(spark, read_archives(spark, root), loads.single_run(spark, run_date), staging)
+    return report.appended
+
+
+def catch_up_daily_loads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replay every scheduled daily run in order, appending each landed session once."""
+    staging = StagingTable(spark, target or new_work_dir(spark, "catch_up_daily_loads"), base=table_path(root, "quote_stage"))
+    runs = manifest.run_dates(read_runs(spark, root))
+    report = loads.daily_loads(spark, read_archives(spark, root), runs, staging)
+    return report.appended
+
+
+def rebuild_star_schema(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Rebuild, audit and publish the star from the whole staging table."""
+    catalog = StarCatalog(spark, target or new_work_dir(spark, "rebuild_star_schema"))
+    return rebuild.rebuild_star(spark, read_stage(spark, root), catalog, as_of or dt.date.today())
+
+
+def nightly_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Load the run date's archive into staging, then rebuild and publish the star."""
+    run_date = run_date or _latest_run_date(spark, root)
+    work = target or new_work_dir(spark, "nightly_refresh")
+    staging = StagingTable(spark, f"{work}/stage", base=table_path(root, "quote_stage"))
+    loads.daily_loads(spark, read_archives(spark, root), loads.single_run(spark, run_date), staging)
+    catalog = StarCatalog(spark, f"{work}/star")
+    return rebuild.rebuild_star(spark, staging.rows(), catalog, run_date)
