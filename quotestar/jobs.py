@@ -24,6 +24,7 @@ from quotestar.sinks.warehouse import StagingTable, StarCatalog
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width, manifest
 from quotestar.sources.tables import read_archives, read_runs, read_stage, table_path
+from quotestar.streaming import ingest
 
 
 def _fact(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -421,3 +422,45 @@ def nightly_refresh(spark: SparkSession, root: str, run_date: dt.date | None = N
     loads.daily_loads(spark, read_archives(spark, root), loads.single_run(spark, run_date), staging)
     catalog = StarCatalog(spark, f"{work}/star")
     return rebuild.rebuild_star(spark, staging.rows(), catalog, run_date)
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def _stream_into(spark: SparkSession, root: str, job: str) -> tuple[StagingTable, ingest.RunningTotals, ingest.RunningTotals]:
+    work = new_work_dir(spark, job)
+    staging = StagingTable(spark, f"{work}/stage", base=table_path(root, "quote_stage"))
+    per_day = ingest.rows_per_trade_date_totals(spark, f"{work}/rows_per_trade_date")
+    per_ticker = ingest.volume_by_ticker_year_totals(spark, f"{work}/volume_by_ticker_year")
+    body = ingest.ArchiveIngest(staging, [(per_day, lambda df: df), (per_ticker, ingest.ticker_year_rows)])
+    source = ingest.archive_stream(spark, root, "quote_archives.parquet")
+    ingest.run_ingest(source, body, f"{work}/_checkpoint")
+    return staging, per_day, per_ticker
+
+
+def stream_landed_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landed archives as a stream; each segment's session is appended once."""
+    staging, _, _ = _stream_into(spark, root, "stream_landed_archives")
+    return staging.appended()
+
+
+def stream_rows_per_trade_date(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of streamed quote rows per trade date."""
+    _, per_day, _ = _stream_into(spark, root, "stream_rows_per_trade_date")
+    totals = per_day.current()
+    return totals.select("data_pregao", "quote_rows") if totals is not None else None
+
+
+def stream_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
+    """Running traded volume per ticker and year from streamed archives."""
+    _, _, per_ticker = _stream_into(spark, root, "stream_volume_by_ticker_year")
+    totals = per_ticker.current()
+    return totals.select("cod_negociacao", "year", "total_volume", "quote_rows") if totals is not None else None
+
+
+def late_archive_alerts(spark: SparkSession, root: str, max_delay_days: int = 3) -> DataFrame:
+    """Daily archives landing more than max_delay_days after their session, as a stream."""
+    work = new_work_dir(spark, "late_archive_alerts")
+    source = ingest.archive_stream(spark, root, "quote_archives.parquet")
+    ingest.run_late_alerts(source, f"{work}/alerts", f"{work}/_checkpoint", max_delay_days)
+    return spark.read.parquet(f"{work}/alerts").select("source_path", "session_date", "landed_at", "delay_days")
