@@ -392,6 +392,15 @@ def backfill_yearly_archives(
     return report.appended
 
 
+def resume_interrupted_backfill(
+    spark: SparkSession, root: str, target: str, first_year: int = 2018, last_year: int = 2023
+) -> DataFrame:
+    """Carry on a yearly backfill in `target`: keep committed archives, load the rest."""
+    staging = StagingTable(spark, target)
+    report = loads.backfill(spark, read_archives(spark, root), staging, first_year, last_year, resume=True)
+    return report.appended
+
+
 def daily_quote_load(spark: SparkSession, root: str, run_date: dt.date | None = None, target: str | None = None) -> DataFrame:
     """Append the previous weekday's archive for one run date (default: the latest run)."""
     run_date = run_date or _latest_run_date(spark, root)

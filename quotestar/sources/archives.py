@@ -136,20 +136,46 @@ def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def read_zip_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+def _under_partitioned(df: DataFrame) -> int:
+    """Cores to spread over when `df` has fewer scan splits than cores, else 0."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores if df.rdd.getNumPartitions() < cores else 0
+
+
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Archives over at least as many tasks as the cluster has cores.
+
+    A landing table of a few small files is one scan split (Spark packs
+    small files together), which would unzip everything in one task. Only
+    then are the archives redistributed by path: compressed bytes are the
+    cheapest thing to move. A large table already has enough splits and is
+    left alone, so nothing is shuffled at scale.
+    """
+    cores = _under_partitioned(archives)
+    return archives.repartition(cores, "path") if cores else archives
+
+
+def read_zip_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING, spread: bool = True) -> DataFrame:
     """Every line of the expected member of every readable archive.
 
     Columns: source_path, line_no (from 1), is_last (the member's final
     line), line (decoded, terminator removed, otherwise unchanged). Archives
     that are not ZIPs, or lack the member (exact case), give no rows.
     """
-    raw = archives.select("path", "content").mapInArrow(_member_line_batches, RAW_LINE_SCHEMA)
+    source = archives.select("path", "content")
+    raw = source.mapInArrow(_member_line_batches, RAW_LINE_SCHEMA)
+    cores = _under_partitioned(source) if spread else 0
+    if cores:
+        # Few splits: one task would also parse every line of every archive.
+        # Spreading the unzipped lines lets all cores parse; at scale the
+        # scan has enough splits and this shuffle never happens.
+        raw = raw.repartition(cores)
     return raw.select("source_path", "line_no", "is_last", F.decode("raw", encoding).alias("line"))
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
     """Per archive path: file name, whether it opens as a ZIP, whether the member exists."""
-    status = archives.select("path", "content").mapInArrow(_status_batches, ARCHIVE_STATUS_SCHEMA)
+    status = spread_archives(archives.select("path", "content")).mapInArrow(_status_batches, ARCHIVE_STATUS_SCHEMA)
     return status.select("source_path", file_name("source_path").alias("file_name"), "is_zip", "has_member")
 
 

@@ -4,6 +4,10 @@ The layout is data (schemas.RECORD_LAYOUT); cutting a line is one select of
 substrings, so the JVM does all the work and unused fields are pruned.
 Every line gets at most one rejection reason, checked in a fixed order, so
 valid rows and quarantined rows always add up to all record lines.
+
+Fields are cut from the line's bytes in its single-byte encoding, where a
+character position is a byte offset: slicing bytes is constant time, while
+a string substring walks the characters up to the field every time.
 """
 
 from __future__ import annotations
@@ -17,10 +21,12 @@ from quotestar.functions.scalar import blank_to_null, implied_decimal, parse_tra
 from quotestar.schemas import PARSED_COLUMNS, RECORD_LAYOUT, RECORD_LENGTH, RECORD_TYPE_QUOTE, Field
 
 REASONS = ("record_type", "short", "numeric", "date")
+ENCODING = "ISO-8859-1"
 
 
 def _raw(f: Field, line: str = "line") -> Column:
-    return F.substring(F.col(line), f.start, f.width)
+    """The field's text, cut from the line's bytes (positions are byte offsets)."""
+    return F.decode(F.substring(F.encode(F.col(line), ENCODING), f.start, f.width), ENCODING)
 
 
 def parse_fixed_width(records: DataFrame, layout: Sequence[Field] = RECORD_LAYOUT) -> DataFrame:
@@ -32,22 +38,32 @@ def parse_fixed_width(records: DataFrame, layout: Sequence[Field] = RECORD_LAYOU
     return records.select("source_path", "line_no", *[blank_to_null(_raw(f)).alias(f.name) for f in layout])
 
 
+def numeric_pattern(layout: Sequence[Field] = RECORD_LAYOUT) -> str:
+    """One regular expression that holds when every numeric field is all digits.
+
+    Built from the layout: digits at numeric positions, anything elsewhere;
+    characters after the layout are ignored. DOTALL, so a stray control
+    character in a text field still counts as a character.
+    """
+    parts = [f"[0-9]{{{f.width}}}" if f.numeric else f".{{{f.width}}}" for f in layout]
+    return "(?s)^" + "".join(parts)
+
+
 def rejection_reason(layout: Sequence[Field] = RECORD_LAYOUT, line: str = "line") -> Column:
     """The first failing check of a record line, or NULL when it is valid.
 
     Order: record_type (not starting with 01), short (under 245 characters),
     numeric (a numeric field with a blank or non-digit), date (not a real
-    yyyyMMdd day). All numeric fields are checked with one regular
-    expression over their concatenation, which has a fixed length once the
-    line is long enough.
+    yyyyMMdd day). The numeric check is a single regular expression over
+    the line, so no field is cut just to be checked.
     """
-    numeric = F.concat(*[_raw(f, line) for f in layout if f.numeric])
     date_field = next(f for f in layout if f.kind == "date")
+    text = F.col(line)
     return (
-        F.when(F.substring(F.col(line), 1, 2) != RECORD_TYPE_QUOTE, F.lit("record_type"))
-        .when(F.length(F.col(line)) < RECORD_LENGTH, F.lit("short"))
-        .when(~numeric.rlike("^[0-9]*$"), F.lit("numeric"))
-        .when(parse_trade_date(_raw(date_field, line)).isNull(), F.lit("date"))
+        F.when(~text.startswith(RECORD_TYPE_QUOTE), F.lit("record_type"))
+        .when(F.length(text) < RECORD_LENGTH, F.lit("short"))
+        .when(~text.rlike(numeric_pattern(layout)), F.lit("numeric"))
+        .when(parse_trade_date(F.substring(text, date_field.start, date_field.width)).isNull(), F.lit("date"))
     )
 
 
@@ -56,7 +72,8 @@ def _typed(f: Field) -> Column:
     if f.kind == "int":
         return raw.cast("long")
     if f.kind == "date":
-        return parse_trade_date(raw)
+        # Only lines whose date passed the strict check get here.
+        return F.try_to_date(raw, "yyyyMMdd")
     if f.kind == "price":
         return implied_decimal(raw)
     if f.kind == "units":
