@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -337,8 +338,12 @@ def repeated_archive_landings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_stage_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed archive rows with ids continuing the staging key sequence."""
-    rows = parse_quotes(spark, root)
+    """Parsed archive rows with ids continuing the staging key sequence.
+
+    The parsed rows are kept (memory, spilling to disk) because numbering
+    reads them twice: once to size the blocks, once to number them.
+    """
+    rows = parse_quotes(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     start = next_key_after(read_stage(spark, root))
     return assign_ids(rows, ["source_path", "line_no"], start)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.scalar import exact_sum
-from quotestar.operators.relational import null_safe_join, top_k, top_n_within
+from quotestar.operators.relational import top_k, top_n_within
 
 
 def _year():
@@ -40,12 +40,13 @@ def volume_by_ticker_year(fact: DataFrame) -> DataFrame:
 def top_volume_ticker_per_year(fact: DataFrame, companies: DataFrame) -> DataFrame:
     """For each year the ticker(s) with the largest total volume; ties are all kept.
 
-    Instead of a window over whole years, the yearly maximum is an
-    aggregate (one row per year, so a bounded broadcast) joined back.
+    The rank filter lets Spark cut every year down to its top totals inside
+    each task (a window group limit) before the rows meet in one partition
+    per year, so the window never sees more than a few rows per year.
     """
     totals = volume_by_ticker_year(fact)
-    best = totals.groupBy("year").agg(F.max("total_volume").alias("best"))
-    top = null_safe_join(totals, F.broadcast(best), ["year"]).where(F.col("total_volume") == F.col("best"))
+    w = Window.partitionBy("year").orderBy(F.col("total_volume").desc())
+    top = totals.withColumn("r", F.rank().over(w)).where(F.col("r") == 1)
     named = _name_by_ticker(top, companies)
     return named.orderBy(F.col("year").asc_nulls_last(), F.col("total_volume").desc(), "cod_negociacao").select(
         "nome_empresa",
@@ -134,14 +135,15 @@ def company_volume_rank_per_year(fact: DataFrame, companies: DataFrame, k: int =
 
 
 def company_market_share_by_year(fact: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each company's share of its year's total volume."""
+    """Each company's share of its year's total volume.
+
+    The yearly total is a window over the per-(year, company) totals: one
+    row per company of the year, so the plan aggregates the fact only once.
+    """
     totals = _company_year_volume(fact, companies)
-    per_year = totals.groupBy("year").agg(F.sum("total_volume").alias("year_volume"))
-    joined = null_safe_join(totals, F.broadcast(per_year), ["year"])
-    share = F.when(
-        F.col("year_volume") != 0, F.col("total_volume").cast("double") / F.col("year_volume").cast("double")
-    )
-    return joined.select("year", "nome_empresa", "total_volume", share.alias("share"))
+    year_volume = F.sum("total_volume").over(Window.partitionBy("year"))
+    share = F.when(year_volume != 0, F.col("total_volume").cast("double") / year_volume.cast("double"))
+    return totals.select("year", "nome_empresa", "total_volume", share.alias("share"))
 
 
 def year_over_year_company_volume(fact: DataFrame, companies: DataFrame) -> DataFrame:
