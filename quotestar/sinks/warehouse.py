@@ -37,7 +37,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("unit", T.StringType(), True),
         T.StructField("batch", T.StringType(), True),
         T.StructField("rows", T.LongType(), True),
-        T.StructField("committed_at", T.TimestampType(), True),
+        T.StructField("max_id", T.LongType(), True),
     ]
 )
 
@@ -82,6 +82,8 @@ class StagingTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
+        self._committed: list[tuple[str, str, int, int]] | None = None
+        self._base_max: int | None = None
 
     @property
     def data_path(self) -> str:
@@ -98,6 +100,7 @@ class StagingTable:
     def _append_log(self, rows: list[tuple]) -> None:
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._committed = None
 
     def log(self) -> DataFrame:
         """Commit log rows after the latest reset (one row per committed unit)."""
@@ -111,10 +114,29 @@ class StagingTable:
     def committed(self) -> list[tuple[str, str, int]]:
         """(unit, batch, rows) of every visible batch, in commit order.
 
-        One row per load unit (an archive or a run date), so it is small.
+        One row per load unit (an archive or a run date), so it is small;
+        it is read once and re-read only after this object commits.
         """
-        rows = self.log().orderBy("seq").select("unit", "batch", "rows").collect()
-        return [(r.unit, r.batch, r.rows) for r in rows]
+        if self._committed is None:
+            rows = self.log().orderBy("seq").select("unit", "batch", "rows", "max_id").collect()
+            self._committed = [(r.unit, r.batch, r.rows, r.max_id) for r in rows]
+        return [(u, b, n) for u, b, n, _ in self._committed]
+
+    def base_max_id(self) -> int:
+        """Greatest key of the base table (0 without one); one scan, then remembered."""
+        if self._base_max is None:
+            if self.base is None:
+                self._base_max = 0
+            else:
+                base = self.spark.read.schema(STAGE_SCHEMA).parquet(self.base)
+                self._base_max = int(base.agg(F.coalesce(F.max("id_pregao"), F.lit(0))).collect()[0][0])
+        return self._base_max
+
+    def max_id(self) -> int:
+        """Greatest key of the whole table, from the base and the commit log."""
+        self.committed()
+        appended = [m for _, _, _, m in self._committed or [] if m is not None]
+        return max([self.base_max_id(), *appended])
 
     def reset(self) -> None:
         """Make the table empty: later reads ignore every batch committed so far."""
@@ -149,8 +171,8 @@ class StagingTable:
     def append(self, rows: DataFrame, unit: str, rejected: DataFrame | None = None) -> int:
         """Write `rows` (staging columns plus source_path, line_no) as one batch, then commit it.
 
-        Returns the number of rows written. The row count is read back from
-        the written files, not recomputed from the input plan.
+        Returns the number of rows written. The row count and greatest key
+        are read back from the written files, not recomputed from the input.
         """
         batch = uuid.uuid4().hex
         out = rows.select(
@@ -166,11 +188,18 @@ class StagingTable:
                 "append"
             ).partitionBy("batch").parquet(self.quarantine_path)
         try:
-            written = self.spark.read.schema(BATCH_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch).count()
+            written = (
+                self.spark.read.schema(BATCH_SCHEMA)
+                .parquet(self.data_path)
+                .where(F.col("batch") == batch)
+                .agg(F.count(F.lit(1)), F.max("id_pregao"))
+                .collect()[0]
+            )
+            n, top = int(written[0]), written[1]
         except AnalysisException:
-            written = 0  # an empty first batch writes no data folder
-        self._append_log([(_seq(), "append", unit, batch, written, None)])
-        return written
+            n, top = 0, None  # an empty first batch writes no data folder
+        self._append_log([(_seq(), "append", unit, batch, n, top)])
+        return n
 
     def commit_units(self, units: Iterable[str], batch: str | None = None, rows: int = 0) -> None:
         """Record units that were handled without writing rows (for example: nothing to load)."""

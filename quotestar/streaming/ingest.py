@@ -165,8 +165,7 @@ class ArchiveIngest:
         if self.staging.base is not None:
             base_days = spark.read.parquet(self.staging.base).select("data_pregao").distinct()
             kept = kept.join(F.broadcast(base_days), "data_pregao", "left_anti")
-        start = self.staging.rows().agg(F.coalesce(F.max("id_pregao"), F.lit(0))).collect()[0][0]
-        keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], int(start))
+        keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], self.staging.max_id())
         self.staging.append(keyed, unit, rejected)
         classified.unpersist()
 
