@@ -196,6 +196,12 @@ def company_market_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return analytics.company_market_share_by_year(fact, star.dim_company(stage))
 
 
+def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Advancing, declining and unchanged tickers per trade date."""
+    fact, _ = _fact(spark, root)
+    return analytics.daily_market_breadth(fact)
+
+
 # --- staging quality -------------------------------------------------------
 
 

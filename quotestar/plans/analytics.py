@@ -302,3 +302,18 @@ def daily_close_change(fact: DataFrame) -> DataFrame:
         ((F.col("close_price") - F.col("prev_close")).cast("double") / F.col("prev_close").cast("double")) * 100.0,
     )
     return with_prev.withColumn("change_pct", change)
+
+
+def daily_market_breadth(fact: DataFrame) -> DataFrame:
+    """Per trade date, how many tickers closed up, down or flat against their previous session.
+
+    Built on daily_close_change: a ticker's first session, or a session
+    whose change cannot be computed, counts in `tickers` only.
+    """
+    changes = daily_close_change(fact)
+    return changes.where(F.col("data_pregao").isNotNull()).groupBy("data_pregao").agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.count(F.when(F.col("change_pct") > 0, 1)).alias("advancers"),
+        F.count(F.when(F.col("change_pct") < 0, 1)).alias("decliners"),
+        F.count(F.when(F.col("change_pct") == 0, 1)).alias("unchanged"),
+    )

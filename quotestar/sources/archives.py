@@ -179,9 +179,19 @@ def archive_status(archives: DataFrame) -> DataFrame:
     return status.select("source_path", file_name("source_path").alias("file_name"), "is_zip", "has_member")
 
 
+def drop_header(lines: DataFrame) -> DataFrame:
+    """Every line but the first of each member, whatever the first line holds."""
+    return lines.where(F.col("line_no") > 1)
+
+
+def drop_trailer(lines: DataFrame) -> DataFrame:
+    """Every line but the last of each member, whatever the last line holds."""
+    return lines.where(~F.col("is_last"))
+
+
 def drop_header_and_trailer(lines: DataFrame) -> DataFrame:
     """Record lines: every line but the first and the last of each member.
 
     Content is not inspected, so a header-like line in the middle stays.
     """
-    return lines.where((F.col("line_no") > 1) & ~F.col("is_last")).select("source_path", "line_no", "line")
+    return drop_trailer(drop_header(lines)).select("source_path", "line_no", "line")
