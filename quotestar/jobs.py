@@ -22,6 +22,8 @@ from quotestar.operators.streaks import longest_runs
 from quotestar.plans import analytics, archive_reports, audits, loads, quality, rebuild, star
 from quotestar.session import new_work_dir
 from quotestar.sinks.warehouse import StagingTable, StarCatalog
+
+QUARANTINE_COLUMNS = "source_path string, line_no bigint, reason string, line string"
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width, manifest
 from quotestar.sources.tables import read_archives, read_runs, read_stage, table_path
@@ -325,9 +327,11 @@ def parse_quotes(spark: SparkSession, root: str) -> DataFrame:
     return fixed_width.parse_quotes(archive_records(spark, root))
 
 
-def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Record lines that cannot be staged, with the first reason."""
-    return fixed_width.quarantine_bad_records(archive_records(spark, root))
+def quarantine_bad_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Record lines that cannot be staged, with the first reason, written to a quarantine table."""
+    out = target or new_work_dir(spark, "quarantine_bad_records")
+    fixed_width.quarantine_bad_records(archive_records(spark, root)).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(QUARANTINE_COLUMNS).parquet(out)
 
 
 def archive_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -201,6 +201,19 @@ class StagingTable:
         self._append_log([(_seq(), "append", unit, batch, n, top)])
         return n
 
+    def record_report(self, name: str, report: DataFrame) -> DataFrame:
+        """Append a load report (missing or unreadable archives) and return what was recorded.
+
+        Reports are small (one row per archive); each run appends its own
+        rows, tagged with the time of the run.
+        """
+        run = _seq()
+        report.withColumn("reported_seq", F.lit(run)).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/reports/{name}"
+        )
+        recorded = self.spark.read.parquet(f"{self.path}/reports/{name}")
+        return recorded.where(F.col("reported_seq") == run).drop("reported_seq")
+
     def commit_units(self, units: Iterable[str], batch: str | None = None, rows: int = 0) -> None:
         """Record units that were handled without writing rows (for example: nothing to load)."""
         seq = _seq()
