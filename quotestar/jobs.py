@@ -252,9 +252,17 @@ def null_field_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_field_report(read_stage(spark, root))
 
 
-def deduplicate_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Staging with one row per distinct record, the earliest loaded."""
-    return quality.deduplicate_stage(read_stage(spark, root))
+def deduplicate_stage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace staging by one row per distinct record, the earliest loaded.
+
+    The kept rows become a new staging table (a fresh folder, partitioned by
+    trade year); the input table is left as it is.
+    """
+    staging = StagingTable(spark, target or new_work_dir(spark, "deduplicate_stage"))
+    staging.reset()
+    kept = quality.deduplicate_stage(read_stage(spark, root))
+    staging.append(kept.select("*", F.lit(None).cast("string").alias("source_path"), F.lit(None).cast("long").alias("line_no")), "deduplicated")
+    return staging.rows()
 
 
 # --- sketches, graphs, runs ------------------------------------------------

@@ -24,7 +24,7 @@ def archive_audit(status: DataFrame, lines: DataFrame, rejected: DataFrame) -> D
     joined = status.join(per_path, "source_path", "left").join(bad, "source_path", "left")
     has = F.col("has_member")
     line_count = F.when(has, F.coalesce(F.col("n_lines"), F.lit(0)))
-    stated = F.substring(F.col("last_line"), 32, 11)
+    stated = F.trim(F.substring(F.col("last_line"), 32, 11))
     trailer_ok = F.when(
         has,
         F.coalesce(
