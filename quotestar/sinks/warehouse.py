@@ -62,6 +62,17 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# One row per (archive, trade date) a batch wrote: what loads need to know
+# about earlier loads, at the size of the calendar instead of the rows.
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("source_path", T.StringType(), True),
+        T.StructField("data_pregao", T.DateType(), True),
+        T.StructField("rows", T.LongType(), True),
+        T.StructField("batch", T.StringType(), True),
+    ]
+)
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
@@ -97,6 +108,10 @@ class StagingTable:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
+    @property
+    def sessions_path(self) -> str:
+        return f"{self.path}/sessions"
+
     def _append_log(self, rows: list[tuple]) -> None:
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.log_path)
@@ -160,6 +175,10 @@ class StagingTable:
         """Lines rejected by committed batches."""
         return self._batches(QUARANTINE_SCHEMA, self.quarantine_path).drop("batch")
 
+    def sessions(self) -> DataFrame:
+        """(source_path, data_pregao, rows) of every committed batch: small, per archive and day."""
+        return self._batches(SESSION_SCHEMA, self.sessions_path).drop("batch")
+
     def rows(self) -> DataFrame:
         """The whole staging table: base rows and committed appended rows."""
         appended = self.appended()
@@ -188,14 +207,12 @@ class StagingTable:
                 "append"
             ).partitionBy("batch").parquet(self.quarantine_path)
         try:
-            written = (
-                self.spark.read.schema(BATCH_SCHEMA)
-                .parquet(self.data_path)
-                .where(F.col("batch") == batch)
-                .agg(F.count(F.lit(1)), F.max("id_pregao"))
-                .collect()[0]
+            mine = self.spark.read.schema(BATCH_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
+            sessions = mine.groupBy("source_path", "data_pregao").agg(F.count(F.lit(1)).alias("rows"))
+            sessions.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").partitionBy("batch").parquet(
+                self.sessions_path
             )
-            n, top = int(written[0]), written[1]
+            n, top = mine.agg(F.count(F.lit(1)), F.max("id_pregao")).collect()[0]
         except AnalysisException:
             n, top = 0, None  # an empty first batch writes no data folder
         self._append_log([(_seq(), "append", unit, batch, n, top)])

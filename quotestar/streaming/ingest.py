@@ -156,11 +156,9 @@ class ArchiveIngest:
             .select("segment", "data_pregao", F.col("first.source_path").alias("source_path"))
         )
         kept = rows.join(first, ["segment", "data_pregao", "source_path"], "left_semi")
-        seen = (
-            self.staging.appended_with_source()
-            .select(segment_folder("source_path").alias("segment"), "data_pregao")
-            .distinct()
-        )
+        # Sessions already delivered, from the staging table's session index
+        # (one row per archive and day), not from a scan of the staged rows.
+        seen = self.staging.sessions().select(segment_folder("source_path").alias("segment"), "data_pregao").distinct()
         kept = kept.join(seen, ["segment", "data_pregao"], "left_anti")
         if self.staging.base is not None:
             base_days = spark.read.parquet(self.staging.base).select("data_pregao").distinct()
