@@ -161,7 +161,10 @@ class StagingTable:
         ids = [b for _, b, _ in self.committed() if b]
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).where(F.col("batch").isin(ids))
+        try:
+            return self.spark.read.schema(schema).parquet(path).where(F.col("batch").isin(ids))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)  # every committed batch was empty
 
     def appended_with_source(self) -> DataFrame:
         """Committed appended rows with source_path and line_no."""
