@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.scalar import exact_sum
-from quotestar.operators.relational import top_k, top_n_within
+from quotestar.operators.relational import rank_within, top_k, top_n_within
 
 
 def _year():
@@ -129,9 +129,8 @@ def _company_year_volume(fact: DataFrame, companies: DataFrame) -> DataFrame:
 def company_volume_rank_per_year(fact: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
     """Per year the companies ranked 1..k by volume, ties sharing a rank (1, 1, 3)."""
     totals = _company_year_volume(fact, companies)
-    w = Window.partitionBy("year").orderBy(F.col("total_volume").desc())
-    ranked = totals.withColumn("volume_rank", F.rank().over(w).cast("int")).where(F.col("volume_rank") <= k)
-    return ranked.select("year", "nome_empresa", "total_volume", "volume_rank")
+    ranked = rank_within(totals, ["year"], [F.col("total_volume").desc()], name="volume_rank")
+    return ranked.where(F.col("volume_rank") <= k).select("year", "nome_empresa", "total_volume", "volume_rank")
 
 
 def company_market_share_by_year(fact: DataFrame, companies: DataFrame) -> DataFrame:
