@@ -1,4 +1,4 @@
-"""Every plan with a reference SQL statement returns what the statement returns.
+"""Every plan with an SQL statement returns what the statement returns.
 
 The statement runs on DuckDB over the same Parquet tables; the plan runs on
 Spark. Both the regular tables and the copy with NULLs, repeated rows and
@@ -13,7 +13,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
 from quotestar import jobs
-from quotestar.plans import reference_sql, reference_sql_names
+from quotestar.plans import plan_sql, plan_sql_names
 
 ORDERED = {"top_volume_ticker_per_year", "busiest_days", "top_companies_by_sessions", "quotes_per_company"}
 # Estimates: compared with the exact statement under the stated error bound instead.
@@ -22,11 +22,11 @@ FOLDERS = ("sf0.01", "odd")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in APPROXIMATE])
-def test_plan_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", [n for n in plan_sql_names() if n not in APPROXIMATE])
+def test_plan_matches_its_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     actual = spark_rows(getattr(jobs, name)(spark, root))
-    expected = duckdb_rows(root, reference_sql(name))
+    expected = duckdb_rows(root, plan_sql(name))
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
@@ -34,7 +34,7 @@ def test_plan_matches_reference_sql(spark, data_dir, folder, name):
 def test_approx_distinct_within_bound(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     got = dict(spark_rows(jobs.approx_distinct_tickers_per_year(spark, root))[1])
-    exact = dict(duckdb_rows(root, reference_sql("approx_distinct_tickers_per_year"))[1])
+    exact = dict(duckdb_rows(root, plan_sql("approx_distinct_tickers_per_year"))[1])
     assert set(got) == set(exact)
     for year, n in exact.items():
         if n < 100:
