@@ -79,3 +79,37 @@ def test_late_alerts_stream(spark, landing_dir, scratch):
     expected = sorted(r.source_path for r in archive_reports.late_archives(batch, 3).collect())
     assert got == expected
     assert all("redelivery" in p for p in got)
+
+
+def test_files_landing_over_time_give_the_same_result(spark, data_dir, scratch):
+    """Archives landing in three files across restarts: same rows and keys as one batch."""
+    small = os.path.join(data_dir, "sf0.001")
+    base = table_path(small, "quote_stage")
+    archives = spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(small, "quote_archives"))
+    times = sorted(r.landed_at for r in archives.select("landed_at").collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    parts = [
+        archives.where(F.col("landed_at") < cuts[0]),
+        archives.where((F.col("landed_at") >= cuts[0]) & (F.col("landed_at") < cuts[1])),
+        archives.where(F.col("landed_at") >= cuts[1]),
+    ]
+
+    def run(landing, staging_path, checkpoint):
+        staging = StagingTable(spark, staging_path, base=base)
+        ingest.run_ingest(ingest.archive_stream(spark, landing, files_per_batch=1), ingest.ArchiveIngest(staging), checkpoint)
+        return staging
+
+    # All at once.
+    whole = tempfile.mkdtemp(prefix="quotestar-landing-")
+    archives.coalesce(1).write.mode("append").parquet(whole)
+    one = run(whole, os.path.join(scratch, "one"), os.path.join(scratch, "ckpt-one"))
+    expected = [tuple(r) for r in one.appended().orderBy("id_pregao").collect()]
+
+    # One file at a time, restarting the query from its checkpoint after each landing.
+    landing = tempfile.mkdtemp(prefix="quotestar-landing-")
+    staged = os.path.join(scratch, "many")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
+        many = run(landing, staged, os.path.join(scratch, "ckpt-many"))
+    got = [tuple(r) for r in many.appended().orderBy("id_pregao").collect()]
+    assert got == expected
