@@ -68,13 +68,3 @@ def top_n_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: i
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """Global ORDER BY ... LIMIT k, planned as a take-ordered (top-k) operator."""
     return df.orderBy(*order).limit(k)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on `keys` where NULL matches NULL (IS NOT DISTINCT FROM)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

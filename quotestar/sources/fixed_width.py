@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestar.functions.scalar import blank_to_null, implied_decimal, parse_trade_date, whole_units
+from quotestar.functions.scalar import blank_to_null, implied_decimal, parse_trade_date, to_integer, whole_units
 from quotestar.schemas import PARSED_COLUMNS, RECORD_LAYOUT, RECORD_LENGTH, RECORD_TYPE_QUOTE, Field
 
 REASONS = ("record_type", "short", "numeric", "date")
@@ -70,7 +70,7 @@ def rejection_reason(layout: Sequence[Field] = RECORD_LAYOUT, line: str = "line"
 def _typed(f: Field) -> Column:
     raw = _raw(f)
     if f.kind == "int":
-        return raw.cast("long")
+        return to_integer(raw)
     if f.kind == "date":
         # Only lines whose date passed the strict check get here.
         return F.try_to_date(raw, "yyyyMMdd")
