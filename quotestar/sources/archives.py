@@ -55,7 +55,11 @@ def _open_member(path: str, content: bytes | None):
     wanted = member_name(path.rsplit("/", 1)[-1])
     if wanted is None or wanted not in archive.namelist():
         return True, None
-    return True, archive.open(wanted)
+    try:
+        return True, archive.open(wanted)
+    except (zipfile.BadZipFile, RuntimeError, NotImplementedError, OSError):
+        # An encrypted member or an unsupported compression method cannot be read.
+        return True, None
 
 
 def _split_lines(fh, chunk_bytes: int) -> Iterator[list[bytes]]:
@@ -77,6 +81,14 @@ def _split_lines(fh, chunk_bytes: int) -> Iterator[list[bytes]]:
         yield [rest]
 
 
+def _read_or_explain(path: str, chunks: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
+    """Pass chunks through; a member that breaks off mid-stream fails naming its archive."""
+    try:
+        yield from chunks
+    except (zipfile.BadZipFile, EOFError, OSError) as exc:
+        raise ValueError(f"archive {path}: its member cannot be read to the end ({exc})") from exc
+
+
 def _batch(path: str, first_no: int, lines: list[bytes], last: bool) -> pa.RecordBatch:
     n = len(lines)
     raw = pc.replace_substring_regex(pa.array(lines, pa.binary()), pattern="\r$", replacement="")
@@ -108,7 +120,7 @@ def _member_line_batches(
             with member:
                 line_no = 1
                 pending: list[bytes] = []
-                for pieces in _split_lines(member, chunk_bytes):
+                for pieces in _read_or_explain(path, _split_lines(member, chunk_bytes)):
                     pending.extend(pieces)
                     # Keep one line back: only the end of the stream says which line is last.
                     while len(pending) > batch_lines:
