@@ -43,7 +43,7 @@ def calendar_through_data(stage: DataFrame, start: dt.date = CALENDAR_START) ->
     """The calendar from `start` through the greatest trade date in `stage`.
 
     Stays lazy: the end date is an aggregate of the same plan, not a value
-    collected to the driver. The calendar is bounded by the number of days
+    collected to the Spark driver. The calendar is bounded by the number of days
     in the span, so it is safe to broadcast.
     """
     end = stage.agg(F.max("data_pregao").alias("end"))
