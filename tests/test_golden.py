@@ -88,3 +88,16 @@ def test_repartitioning_changes_nothing(stage):
     shuffled = stage.repartition(7)
     b = sorted(_rows(analytics.quotes_per_company(star.fact_quotes(shuffled), star.dim_company(shuffled))))
     assert a == b
+
+
+def test_star_join_matches_the_null_filter_and_drops_unresolved_keys(spark, stage):
+    dims = {
+        "dim_cod_bdi": star.dim_bdi(stage),
+        "dim_tipo_mercado": star.dim_market_type(stage),
+        "dim_empresas": star.dim_company(stage),
+        "dim_papeis": star.dim_security(stage),
+    }
+    joined = sorted(_rows(star.star_join(stage, dims)))
+    assert joined == sorted(_rows(star.fact_rows(stage)))
+    dims["dim_papeis"] = dims["dim_papeis"].where("especificacao_papel <> 'CI'")
+    assert sorted(r[0] for r in _rows(star.star_join(stage, dims))) == list(range(1, 10))
