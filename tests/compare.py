@@ -36,10 +36,6 @@ def _norm(v):
     return v
 
 
-def _sort_key(row: tuple):
-    return tuple((v is None, v if not isinstance(v, float) else round(v, 6)) if v is not None else (True, 0) for v in row)
-
-
 def _sortable(row: tuple):
     out = []
     for v in row:
