@@ -155,11 +155,13 @@ class ArchiveIngest:
             .agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
             .select("segment", "data_pregao", F.col("first.source_path").alias("source_path"))
         )
-        kept = rows.join(first, ["segment", "data_pregao", "source_path"], "left_semi")
+        # One row per (segment, trade day): bounded by the calendar, so broadcast
+        # and a session holding a large share of the rows is never shuffled.
+        kept = rows.join(F.broadcast(first), ["segment", "data_pregao", "source_path"], "left_semi")
         # Sessions already delivered, from the staging table's session index
         # (one row per archive and day), not from a scan of the staged rows.
         seen = self.staging.sessions().select(segment_folder("source_path").alias("segment"), "data_pregao").distinct()
-        kept = kept.join(seen, ["segment", "data_pregao"], "left_anti")
+        kept = kept.join(F.broadcast(seen), ["segment", "data_pregao"], "left_anti")
         if self.staging.base is not None:
             base_days = spark.read.parquet(self.staging.base).select("data_pregao").distinct()
             kept = kept.join(F.broadcast(base_days), "data_pregao", "left_anti")
