@@ -126,6 +126,14 @@ class ArchiveIngest:
     def __init__(self, staging: StagingTable, totals: list[tuple[RunningTotals, Callable[[DataFrame], DataFrame]]] = ()):
         self.staging = staging
         self.totals = list(totals)
+        self._base_days: list | None = None
+
+    def base_days(self, spark: SparkSession) -> DataFrame:
+        """Trade days of the base staging table, read once per query (a few thousand dates)."""
+        if self._base_days is None:
+            base = spark.read.parquet(self.staging.base).select("data_pregao")
+            self._base_days = [(r.data_pregao,) for r in base.where(F.col("data_pregao").isNotNull()).distinct().collect()]
+        return spark.createDataFrame(self._base_days, "data_pregao date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -163,8 +171,7 @@ class ArchiveIngest:
         seen = self.staging.sessions().select(segment_folder("source_path").alias("segment"), "data_pregao").distinct()
         kept = kept.join(seen, ["segment", "data_pregao"], "left_anti")
         if self.staging.base is not None:
-            base_days = spark.read.parquet(self.staging.base).select("data_pregao").distinct()
-            kept = kept.join(F.broadcast(base_days), "data_pregao", "left_anti")
+            kept = kept.join(F.broadcast(self.base_days(spark)), "data_pregao", "left_anti")
         keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], self.staging.max_id())
         self.staging.append(keyed, unit, rejected)
         classified.unpersist()
