@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
 from decimal import Decimal
 
 import pytest
 
 from golden import golden_stage
 from landing import archives_frame, header, render, trailer, zip_member
+from plain_reading import member_lines, rejection_reason
 from quotestar.plans import archive_reports
-from quotestar.schemas import RECORD_LAYOUT, STAGE_COLUMNS
+from quotestar.schemas import STAGE_COLUMNS
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width
 
@@ -58,39 +57,6 @@ def _landing(spark):
     )
 
 
-def _python_lines(path: str, content: bytes):
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
-        return None
-    name = path.rsplit("/", 1)[-1][:-4] + ".TXT"
-    if name not in zf.namelist():
-        return None
-    text = zf.read(name).decode("latin-1")
-    parts = text.split("\n")
-    if parts and parts[-1] == "":
-        parts.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in parts]
-
-
-def _python_reason(line: str):
-    if line[:2] != "01":
-        return "record_type"
-    if len(line) < 245:
-        return "short"
-    for f in RECORD_LAYOUT:
-        raw = line[f.start - 1 : f.start - 1 + f.width]
-        if f.numeric and not raw.isdigit():
-            return "numeric"
-    try:
-        dt.datetime.strptime(line[2:10], "%Y%m%d")
-    except ValueError:
-        return "date"
-    if not line[2:10].isdigit():
-        return "date"
-    return None
-
-
 @pytest.fixture(scope="module")
 def landing(spark):
     return _landing(spark)
@@ -100,7 +66,7 @@ def test_lines_match_python_reading(landing):
     got = sorted(tuple(r) for r in zips.read_zip_lines(landing).collect())
     expected = []
     for r in landing.collect():
-        lines = _python_lines(r.path, r.content)
+        lines = member_lines(r.path, r.content)
         for i, line in enumerate(lines or [], start=1):
             expected.append((r.path, i, i == len(lines), line))
     assert got == sorted(expected)
@@ -121,7 +87,7 @@ def test_parse_and_quarantine_partition_the_records(landing):
     bad = fixed_width.quarantine_bad_records(records).collect()
     expected_bad = {}
     for r in records.collect():
-        reason = _python_reason(r.line)
+        reason = rejection_reason(r.line)
         if reason:
             expected_bad[(r.source_path, r.line_no)] = reason
     assert {(b.source_path, b.line_no): b.reason for b in bad} == expected_bad
