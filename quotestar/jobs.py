@@ -480,14 +480,18 @@ def stream_rows_per_trade_date(spark: SparkSession, root: str) -> DataFrame:
     """Running count of streamed quote rows per trade date."""
     _, per_day, _ = _stream_into(spark, root, "stream_rows_per_trade_date")
     totals = per_day.current()
-    return totals.select("data_pregao", "quote_rows") if totals is not None else None
+    if totals is None:
+        return spark.createDataFrame([], "data_pregao date, quote_rows bigint")
+    return totals.select("data_pregao", "quote_rows")
 
 
 def stream_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
     """Running traded volume per ticker and year from streamed archives."""
     _, _, per_ticker = _stream_into(spark, root, "stream_volume_by_ticker_year")
     totals = per_ticker.current()
-    return totals.select("cod_negociacao", "year", "total_volume", "quote_rows") if totals is not None else None
+    if totals is None:
+        return spark.createDataFrame([], "cod_negociacao string, year int, total_volume decimal(38,0), quote_rows bigint")
+    return totals.select("cod_negociacao", "year", "total_volume", "quote_rows")
 
 
 def late_archive_alerts(spark: SparkSession, root: str, max_delay_days: int = 3) -> DataFrame:
