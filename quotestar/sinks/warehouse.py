@@ -69,6 +69,7 @@ SESSION_SCHEMA = T.StructType(
         T.StructField("source_path", T.StringType(), True),
         T.StructField("data_pregao", T.DateType(), True),
         T.StructField("rows", T.LongType(), True),
+        T.StructField("max_id", T.LongType(), True),
         T.StructField("batch", T.StringType(), True),
     ]
 )
@@ -179,7 +180,7 @@ class StagingTable:
         return self._batches(QUARANTINE_SCHEMA, self.quarantine_path).drop("batch")
 
     def sessions(self) -> DataFrame:
-        """(source_path, data_pregao, rows) of every committed batch: small, per archive and day."""
+        """(source_path, data_pregao, rows, max_id) of every committed batch: small, per archive and day."""
         return self._batches(SESSION_SCHEMA, self.sessions_path).drop("batch")
 
     def rows(self) -> DataFrame:
@@ -211,11 +212,14 @@ class StagingTable:
             ).partitionBy("batch").parquet(self.quarantine_path)
         try:
             mine = self.spark.read.schema(BATCH_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
-            sessions = mine.groupBy("source_path", "data_pregao").agg(F.count(F.lit(1)).alias("rows"))
+            sessions = mine.groupBy("source_path", "data_pregao").agg(
+                F.count(F.lit(1)).alias("rows"), F.max("id_pregao").alias("max_id")
+            )
             sessions.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").partitionBy("batch").parquet(
                 self.sessions_path
             )
-            n, top = mine.agg(F.count(F.lit(1)), F.max("id_pregao")).collect()[0]
+            index = self.spark.read.schema(SESSION_SCHEMA).parquet(self.sessions_path).where(F.col("batch") == batch)
+            n, top = index.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("max_id")).collect()[0]
         except AnalysisException:
             n, top = 0, None  # an empty first batch writes no data folder
         self._append_log([(_seq(), "append", unit, batch, n, top)])
