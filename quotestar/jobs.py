@@ -198,6 +198,12 @@ def company_market_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return analytics.company_market_share_by_year(fact, star.dim_company(stage))
 
 
+def average_daily_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, total volume and mean volume per session, per ticker and year."""
+    fact, _ = _fact(spark, root)
+    return analytics.average_daily_volume_by_ticker_year(fact)
+
+
 def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Advancing, declining and unchanged tickers per trade date."""
     fact, _ = _fact(spark, root)

@@ -316,3 +316,16 @@ def daily_market_breadth(fact: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change_pct") < 0, 1)).alias("decliners"),
         F.count(F.when(F.col("change_pct") == 0, 1)).alias("unchanged"),
     )
+
+
+def average_daily_volume_by_ticker_year(fact: DataFrame) -> DataFrame:
+    """Per ticker and year: sessions traded, total volume and the mean volume per session.
+
+    Two aggregations keep the distinct-session count exact without a
+    distinct aggregate: one row per ticker and day first, then per year.
+    """
+    daily = fact.groupBy("cod_negociacao", "data_pregao").agg(exact_sum("volume_total_negociado").alias("v"))
+    yearly = daily.where(F.col("data_pregao").isNotNull()).groupBy("cod_negociacao", _year().alias("year")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("v").cast("decimal(38,0)").alias("total_volume")
+    )
+    return yearly.withColumn("avg_daily_volume", F.col("total_volume").cast("double") / F.col("sessions").cast("double"))
