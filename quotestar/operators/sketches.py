@@ -24,13 +24,15 @@ def approx_distinct_per_group(
 
     HyperLogLog++ (relative standard deviation `rsd`) runs over every row.
     Groups whose estimate is small are counted exactly from (group, value)
-    pairs; that costs at most `exact_below` pairs per such group.
+    pairs; that costs at most `exact_below` pairs per such group. How many
+    groups are small is not bounded, so the semi join is left to the
+    planner, which broadcasts the list only when its measured size allows.
     """
     est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select(group)
     exact = (
         df.where(F.col(value).isNotNull())
-        .join(F.broadcast(small), group, "left_semi")
+        .join(small, group, "left_semi")
         .groupBy(group, value)
         .agg(F.lit(1).alias("one"))
         .groupBy(group)
