@@ -11,7 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestar.llm.exact_dedup import exact_duplicates
+from quotestar.llm.main_text import extract_main_text
 from quotestar.llm.packing import pack, token_pieces
+from quotestar.llm.simhash import near_duplicates
+from quotestar.llm.token_files import read_documents, write_token_files
+from quotestar.llm.web_archives import read_archives, write_archives
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,3 +31,30 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     pieces = token_pieces(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
     return pack(pieces).withColumn("length", F.col("length").cast("long"))
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each stays."""
+    return exact_duplicates(_table(spark, root, "documents"))
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and describe each document as read back from them."""
+    docs = _table(spark, root, "documents")
+    return read_documents(write_token_files(docs, _tokenizer("byte_bpe_50k.json")), docs.schema["doc_id"].dataType)
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, root, "pages"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives and describe each record as read back from them."""
+    records = read_archives(write_archives(_table(spark, root, "pages")), with_page=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that differ in a few words, by their fingerprints."""
+    return near_duplicates(_table(spark, root, "documents"))
