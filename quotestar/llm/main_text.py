@@ -14,15 +14,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotestar.llm.tokens import small_batches
+from quotestar.llm.texts import map_texts
 
 WINDOW = 3
 # Characters in a window from which on text surges; the usual value for line-block distributions.
@@ -142,13 +139,9 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
     Rows are independent of each other: nulls and repeated values in other
     columns are returned as they are.
     """
-    fields = [pages.schema[name] for name in keep]
-    schema = T.StructType([*fields, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            texts = [main_text(page) for page in batch.column(len(keep)).to_pylist()]
-            columns = [*batch.columns[: len(keep)], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+    def extract(found: list[str | None]) -> list[pa.Array]:
+        texts = [main_text(page) for page in found]
+        return [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
 
-    return pages.select(*keep, F.col(html_col).alias("extracted page")).mapInArrow(extract, schema)
+    return map_texts(pages, html_col, "text string, n_chars long", extract, keep)

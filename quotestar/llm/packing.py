@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotestar.llm.storage import shared_copy
-from quotestar.llm.tokens import small_batches, word_encoder
+from quotestar.llm.texts import small_batches
+from quotestar.llm.tokens import word_encoder
 
 SLOTS = "length int, first_rank long, last_rank long, per_sequence long, first_sequence long, place long"
 

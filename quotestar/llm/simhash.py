@@ -24,10 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotestar.llm.storage import shared_copy
-from quotestar.llm.tokens import small_batches
+from quotestar.llm.texts import map_texts
 from quotestar.operators.graph import component_labels
 
 SEED = 42
@@ -63,16 +62,12 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int, text_col: str, *others: Column) -> DataFrame:
     """The columns in `others` and fingerprint, as a signed 64-bit integer."""
-    rows = docs.select(*others, F.col(text_col).alias("hashed text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("fingerprint", T.LongType())])
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = [fingerprint(text, shingle_words) for text in batch.columns[-1].to_pylist()]
-            signed = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], signed], schema.names)
+    def add(texts: list[str | None]) -> list[pa.Array]:
+        found = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
+        return [pa.array(found.view(np.int64))]
 
-    return rows.mapInArrow(add, schema)
+    return map_texts(docs, text_col, "fingerprint long", add, others)
 
 
 class BKTree:

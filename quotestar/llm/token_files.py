@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotestar.llm.storage import open_store, shared_copy, work_uri
-from quotestar.llm.tokens import small_batches, word_encoder
+from quotestar.llm.texts import small_batches
+from quotestar.llm.tokens import word_encoder
 
 BLOCK = 65_536
 PLANES = 4

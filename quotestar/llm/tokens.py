@@ -1,6 +1,6 @@
-"""Token ids of whole texts, by a tokenizer file of the `tokenizers` library.
+"""Token ids of whole texts.
 
-The library needs several microseconds for each word, and most words repeat.
+Encoding takes several microseconds for each word, and most words repeat.
 Texts are therefore cut where a word ends and white space begins, which is
 always a boundary for a byte-level tokenizer; each different piece is encoded
 once per worker and its ids are looked up from then on.
@@ -9,12 +9,11 @@ once per worker and its ids are looked up from then on.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Unicode's White_Space characters.
@@ -23,7 +22,6 @@ WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # A worker forgets its words when it holds this many, and starts again.
 MOST_WORDS = 1_000_000
 TOGETHER = 2_000
-SLICE_BYTES = 8 << 20
 
 
 class _Numbers(dict):
@@ -35,57 +33,60 @@ class _Numbers(dict):
         return number
 
 
+def take_runs(flat: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run `n` of `flat` for each `n` in `numbers`, joined, and where each ends in the result; run n is ends[n]:ends[n + 1]."""
+    lengths = ends[numbers + 1] - ends[numbers]
+    until = np.cumsum(lengths)
+    places = np.repeat(ends[numbers] - until + lengths, lengths) + np.arange(until[-1] if len(until) else 0)
+    return flat[places], until
+
+
 class WordEncoder:
-    """Encodes texts, each followed by an end id."""
+    """Encodes texts, each followed by an end id if there is one.
+
+    `encode_words` returns the ids of a list of words, joined, and how many ids each word has.
+    """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._end_id = end_id
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None):
+        self._encode_words, self._end_id = encode_words, end_id
         self._forget()
 
     def _forget(self) -> None:
         self._numbers = _Numbers({None: 0})
         self._numbers.new = []
-        self._ids = np.array([self._end_id], np.uint32)
-        self._ends = np.array([0, 1])
-
-    def _learn(self, words: list[str]) -> None:
-        ids, counts = [self._ids], [np.diff(self._ends)]
-        for i in range(0, len(words), TOGETHER):
-            some = words[i : i + TOGETHER]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        self._ids = np.concatenate(ids)
-        self._ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        self._ids = np.array([] if self._end_id is None else [self._end_id], np.uint32)
+        self._ends = np.array([0, len(self._ids)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids end in it; a null text is empty."""
         if len(self._numbers) > MOST_WORDS:
             self._forget()
         words = [WORD.findall(text or "") for text in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        each = chain.from_iterable(chain(some, ended) for some, ended in zip(words, repeat((None,))))
-        numbers = np.fromiter(map(self._numbers.__getitem__, each), np.int64, counts.sum())
+        last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        each = chain.from_iterable(chain(some, (None,)) for some in words)
+        numbers = np.fromiter(map(self._numbers.__getitem__, each), np.int64, last[-1] if len(last) else 0)
         if self._numbers.new:
-            self._learn(self._numbers.new)
+            ids, counts = self._encode_words(self._numbers.new)
+            self._ids = np.concatenate([self._ids, ids])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
             self._numbers.new = []
-        starts, lengths = self._ends[numbers], self._ends[numbers + 1] - self._ends[numbers]
-        ends = np.cumsum(lengths)
-        places = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        return self._ids[places], ends[np.cumsum(counts) - 1] if len(texts) else ends
+        ids, ends = take_runs(self._ids, self._ends, numbers)
+        return ids, ends[last - 1]
 
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
     """This worker's encoder; it lives as long as the worker, so later tasks find their words."""
-    return WordEncoder(tokenizer_file, end_id)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
 
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [], []
+        for i in range(0, len(words), TOGETHER):
+            some = words[i : i + TOGETHER]
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(counts)
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` at most, so long texts do not fill a worker."""
-    for batch in batches:
-        rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+    return WordEncoder(encode_words, end_id)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quotestar.llm.storage import open_store, shared_copy, work_uri
-from quotestar.llm.tokens import small_batches
+from quotestar.llm.texts import small_batches
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
