@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestar.llm.byte_bpe import decode_ids, encode_texts
 from quotestar.llm.exact_dedup import exact_duplicates
+from quotestar.llm.line_dedup import dedup_lines
 from quotestar.llm.main_text import extract_main_text
 from quotestar.llm.packing import pack, token_pieces
+from quotestar.llm.quality_rules import fit_quality_rules, judge_quality
 from quotestar.llm.simhash import near_duplicates
 from quotestar.llm.token_files import read_documents, write_token_files
+from quotestar.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from quotestar.llm.web_archives import read_archives, write_archives
 
 
@@ -58,3 +62,35 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that differ in a few words, by their fingerprints."""
     return near_duplicates(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model that did not see one in five of the labels."""
+    docs = _table(spark, root, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, _table(spark, root, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that earlier ones hold."""
+    return dedup_lines(_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    docs = _table(spark, root, "documents")
+    judged = judge_quality(docs, fit_quality_rules(docs, _table(spark, root, "labels")))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *base, "base_failed", "kept")
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids and of what they decode to."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    tokens = decode_ids(encode_texts(_table(spark, root, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
