@@ -32,7 +32,8 @@ def map_texts(
     Without `keep`, all columns are carried along in one struct `document`, so
     that their names cannot clash with new ones.
     """
-    if keep is None:
+    whole = keep is None
+    if whole:
         rows = docs.select(F.struct("*").alias("document"))
         carried = rows.schema.fields
     else:
@@ -43,7 +44,7 @@ def map_texts(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = batch.column(0).field(text_col) if keep is None else batch.columns[-1]
+            texts = batch.column(0).field(text_col) if whole else batch.columns[-1]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(carried)], *compute(texts.to_pylist())], schema.names)
 
     return rows.mapInArrow(run, schema)
