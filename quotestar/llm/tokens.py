@@ -1,8 +1,8 @@
 """Token ids of whole texts.
 
 Encoding takes several microseconds for each word, and most words repeat.
-Texts are therefore cut where a word ends and white space begins, which is
-always a boundary for a byte-level tokenizer; each different piece is encoded
+Texts are therefore cut where a word ends and white space or punctuation begins,
+which is always a boundary for a byte-level tokenizer; each different piece is encoded
 once per worker and its ids are looked up from then on.
 """
 
@@ -11,16 +11,20 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode's White_Space characters.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# A worker forgets its words when it holds this many, and starts again.
-MOST_WORDS = 1_000_000
+LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PUNCTUATION = r"!-/:-@\[-`{-~"
+WORD = re.compile(
+    f"[{WHITE_SPACE}]*[{LETTER}]++(?![^{WHITE_SPACE}{PUNCTUATION}])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+)
+# When a worker holds this many words, it forgets all but the first ones, which are the most frequent.
+MOST_WORDS, KEPT_WORDS = 1_000_000, 300_000
 TOGETHER = 2_000
 
 
@@ -48,15 +52,18 @@ class WordEncoder:
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None):
-        self._encode_words, self._end_id = encode_words, end_id
-        self._forget()
-
-    def _forget(self) -> None:
+        self._encode_words = encode_words
         self._numbers = _Numbers({None: 0})
         self._numbers.new = []
-        self._ids = np.array([] if self._end_id is None else [self._end_id], np.uint32)
+        self._ids = np.array([] if end_id is None else [end_id], np.uint32)
         self._ends = np.array([0, len(self._ids)])
 
+    def _forget(self) -> None:
+        self._numbers = _Numbers(islice(self._numbers.items(), KEPT_WORDS))
+        self._numbers.new = []
+        self._ends = self._ends[: len(self._numbers) + 1]
+        self._ids = self._ids[: self._ends[-1]]
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids end in it; a null text is empty."""
         if len(self._numbers) > MOST_WORDS:
