@@ -116,3 +116,8 @@ def segment_of(path: Column | str) -> Column:
 def segment_folder(path: Column | str) -> Column:
     """The path up to and including the segment folder, or '' without one."""
     return F.regexp_extract(_col(path), r"^(.*segment=[^/]*)", 1)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86_400)).cast("int"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +18,14 @@ from quotestar.operators.keys import assign_ids, next_key_after
 from quotestar.operators.relational import insert_if_absent
 from quotestar.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from quotestar.operators.streaks import longest_runs
-from quotestar.plans import analytics, archive_reports, audits, loads, quality, rebuild, star
+from quotestar.plans import analytics, archive_reports, audits, deliveries, loads, quality, rebuild, star
+from quotestar.plans.warehouse import Warehouse, published_reports
+from quotestar.schemas import ARCHIVE_SCHEMA, STAGE_COLUMNS
 from quotestar.session import new_work_dir
 from quotestar.sinks.warehouse import StagingTable, StarCatalog
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width, manifest
-from quotestar.sources.tables import read_archives, read_runs, read_stage, table_path
+from quotestar.sources.tables import read_archives, read_runs, read_stage, read_table, table_path
 from quotestar.streaming import ingest
 
 QUARANTINE_COLUMNS = "source_path string, line_no bigint, reason string, line string"
@@ -98,8 +99,8 @@ def quotes_per_company(spark: SparkSession, root: str) -> DataFrame:
 
 def highest_price_class(spark: SparkSession, root: str) -> DataFrame:
     """The share class with the highest daily high."""
-    fact, stage = _fact(spark, root)
-    return analytics.highest_price_class(fact, star.dim_security(stage))
+    fact, _ = _fact(spark, root)
+    return analytics.highest_price_class(fact)
 
 
 def busiest_days(spark: SparkSession, root: str) -> DataFrame:
@@ -122,8 +123,8 @@ def busiest_years_per_company(spark: SparkSession, root: str) -> DataFrame:
 
 def max_price_per_class(spark: SparkSession, root: str) -> DataFrame:
     """The highest daily high of each share class."""
-    fact, stage = _fact(spark, root)
-    return analytics.max_price_per_class(fact, star.dim_security(stage))
+    fact, _ = _fact(spark, root)
+    return analytics.max_price_per_class(fact)
 
 
 def rows_per_trade_date(spark: SparkSession, root: str) -> DataFrame:
@@ -140,14 +141,14 @@ def company_volume_rank_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_by_market_type_year(spark: SparkSession, root: str) -> DataFrame:
     """Volume and rows per year and market type, labelled."""
-    fact, stage = _fact(spark, root)
-    return analytics.volume_by_market_type_year(fact, star.dim_market_type(stage))
+    fact, _ = _fact(spark, root)
+    return analytics.volume_by_market_type_year(fact)
 
 
 def rows_by_bdi_category(spark: SparkSession, root: str) -> DataFrame:
     """Rows, trades and volume per bulletin category, labelled."""
-    fact, stage = _fact(spark, root)
-    return analytics.rows_by_bdi_category(fact, star.dim_bdi(stage))
+    fact, _ = _fact(spark, root)
+    return analytics.rows_by_bdi_category(fact)
 
 
 def quarterly_volume_by_company(spark: SparkSession, root: str) -> DataFrame:
@@ -204,6 +205,12 @@ def average_daily_volume_by_ticker_year(spark: SparkSession, root: str) -> DataF
     return analytics.average_daily_volume_by_ticker_year(fact)
 
 
+def rolling_volatility_by_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of each ticker's latest 21 daily returns, on each session."""
+    fact, _ = _fact(spark, root)
+    return analytics.rolling_volatility_by_ticker(fact)
+
+
 def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Advancing, declining and unchanged tickers per trade date."""
     fact, _ = _fact(spark, root)
@@ -265,9 +272,9 @@ def deduplicate_stage(spark: SparkSession, root: str, target: str | None = None)
     trade year); the input table is left as it is.
     """
     staging = StagingTable(spark, target or new_work_dir(spark, "deduplicate_stage"))
-    staging.reset()
     kept = quality.deduplicate_stage(read_stage(spark, root))
-    staging.append(kept.select("*", F.lit(None).cast("string").alias("source_path"), F.lit(None).cast("long").alias("line_no")), "deduplicated")
+    unsourced = kept.select("*", F.lit(None).cast("string").alias("source_path"), F.lit(None).cast("long").alias("line_no"))
+    staging.append(unsourced, ["deduplicated"], replace=True)
     return staging.rows()
 
 
@@ -303,6 +310,7 @@ def security_identity_groups(spark: SparkSession, root: str) -> DataFrame:
         .select("cod_negociacao", "cod_isin")
         .distinct()
     )
+    edges = edges.checkpoint()  # each round reads them, and the sizes too
     labels = component_labels(tickers, edges, "cod_negociacao", "cod_isin")
     sized = component_sizes(labels, edges, "cod_negociacao", "cod_isin")
     return sized.select(
@@ -341,6 +349,13 @@ def parse_quotes(spark: SparkSession, root: str) -> DataFrame:
     return fixed_width.parse_quotes(archive_records(spark, root))
 
 
+def _parsed_copy(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The valid record lines, written once for a job that reads them several times."""
+    rows, path = parse_quotes(spark, root), new_work_dir(spark, job)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def quarantine_bad_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Record lines that cannot be staged, with the first reason, written to a quarantine table."""
     out = target or new_work_dir(spark, "quarantine_bad_records")
@@ -350,10 +365,7 @@ def quarantine_bad_records(spark: SparkSession, root: str, target: str | None =
 
 def archive_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per landed archive: readable, member present, counts and trailer check."""
-    archives = read_archives(spark, root)
-    lines = zips.read_zip_lines(archives)
-    rejected = fixed_width.quarantine_bad_records(zips.drop_header_and_trailer(lines))
-    return archive_reports.archive_audit(zips.archive_status(archives), lines, rejected)
+    return archive_reports.archive_audit(zips.read_archives(read_archives(spark, root)))
 
 
 def repeated_archive_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -362,14 +374,9 @@ def repeated_archive_landings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_stage_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed archive rows with ids continuing the staging key sequence.
-
-    The parsed rows are kept (memory, spilling to disk) because numbering
-    reads them twice: once to size the blocks, once to number them.
-    """
-    rows = parse_quotes(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    """Parsed archive rows with ids continuing the staging key sequence."""
     start = next_key_after(read_stage(spark, root))
-    return assign_ids(rows, ["source_path", "line_no"], start)
+    return assign_ids(_parsed_copy(spark, root, "assign_stage_ids"), ["source_path", "line_no"], start)
 
 
 def daily_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -389,19 +396,33 @@ def run_log_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_company_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The ticker dimension upserted with newly parsed archive rows."""
-    existing = star.dim_company(read_stage(spark, root))
-    incoming = assign_stage_ids(spark, root)
-    return insert_if_absent(existing, incoming, "cod_negociacao", ["nome_empresa"], "id_pregao")
+    """The ticker dimension upserted with newly parsed archive rows, in the order in which they would be numbered."""
+    existing, incoming = star.dim_company(read_stage(spark, root)), parse_quotes(spark, root)
+    return insert_if_absent(existing, incoming, "cod_negociacao", ["nome_empresa"], F.struct("source_path", "line_no"))
 
 
 def incremental_security_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The share-class dimension upserted with newly parsed archive rows."""
-    existing = star.dim_security(read_stage(spark, root))
-    incoming = assign_stage_ids(spark, root)
-    return insert_if_absent(
-        existing, incoming, "especificacao_papel", ["num_distribuicao_papel", "cod_isin"], "id_pregao"
-    )
+    """The share-class dimension upserted with newly parsed archive rows, in the order in which they would be numbered."""
+    existing, incoming = star.dim_security(read_stage(spark, root)), parse_quotes(spark, root)
+    attributes = ["num_distribuicao_papel", "cod_isin"]
+    return insert_if_absent(existing, incoming, "especificacao_papel", attributes, F.struct("source_path", "line_no"))
+
+
+def restate_sessions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """A staging table in which every session comes from its newest delivery."""
+    archives = read_archives(spark, root)
+    found = loads.parse_archives(archives)
+    staging = StagingTable(spark, target or new_work_dir(spark, "restate_sessions"))
+    keyed = assign_ids(deliveries.restated_rows(found.rows, archives), ["data_pregao", "source_path", "line_no"])
+    staging.append(keyed, ["restated"], found.rejected, found.status, replace=True)
+    found.held.unpersist()
+    return staging.appended_with_source().select("source_path", "line_no", *STAGE_COLUMNS)
+
+
+def session_delivery_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How many records each older delivery of a session lacks or has beyond the newest."""
+    rows = _parsed_copy(spark, root, "session_delivery_differences")
+    return deliveries.delivery_differences(rows, read_archives(spark, root))
 
 
 # --- loads and the star rebuild ------------------------------------------------
@@ -462,30 +483,77 @@ def nightly_refresh(spark: SparkSession, root: str, run_date: dt.date | None = N
     return rebuild.rebuild_star(spark, staging.rows(), catalog, run_date)
 
 
+# --- the standing warehouse -----------------------------------------------
+
+
+def _landed_for_setup(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "setup_archives", ARCHIVE_SCHEMA)
+
+
+def warehouse_setup_and_nights(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    run_date: dt.date | None = None,
+    first_year: int = 2018,
+    last_year: int = 2023,
+) -> DataFrame:
+    """Set up the warehouse in `target` if it is new, and run every night that it lacks, or only `run_date`.
+
+    Returns one row per night that the warehouse has had.
+    """
+    store = Warehouse(spark, target or new_work_dir(spark, "warehouse"))
+    archives = _landed_for_setup(spark, root)
+    store.set_up(archives, first_year, last_year)
+    landed = archives.where(F.col("path").contains("/run_date=")).select("run_date").distinct()
+    for night in [run_date] if run_date else sorted(r.run_date for r in landed.collect()):
+        store.run_night(archives, night)
+    return store.nights()
+
+
+def published_star_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The five headline reports from the star that the warehouse in `target` last published."""
+    target = target or new_work_dir(spark, "warehouse")
+    warehouse_setup_and_nights(spark, root, target)
+    return published_reports(Warehouse(spark, target).star)
+
+
+def staged_row_lineage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The night, archive and line behind every staging row of a warehouse.
+
+    Without a `target`, a staging table is filled for the purpose, all nights at
+    once: that gives the same rows and keys as one night after the other.
+    """
+    store = Warehouse(spark, target or new_work_dir(spark, "staged_row_lineage"))
+    if target is None:
+        archives = _landed_for_setup(spark, root)
+        store.set_up(archives, 2018, 2023)
+        nights = archives.where(F.col("path").contains("/run_date=")).select("run_date").distinct()
+        loads.daily_loads(spark, archives, nights, store.staging)
+    return store.lineage()
+
+
 # --- streaming ----------------------------------------------------------------
 
 
-def _stream_into(spark: SparkSession, root: str, job: str) -> tuple[StagingTable, ingest.RunningTotals, ingest.RunningTotals]:
+def _stream_into(spark: SparkSession, root: str, job: str, totals=None, prepare=lambda rows: rows) -> tuple[StagingTable, DataFrame | None]:
+    """Ingest all landed archives; with `totals`, also keep that running total."""
     work = new_work_dir(spark, job)
     staging = StagingTable(spark, f"{work}/stage", base=table_path(root, "quote_stage"))
-    per_day = ingest.rows_per_trade_date_totals(spark, f"{work}/rows_per_trade_date")
-    per_ticker = ingest.volume_by_ticker_year_totals(spark, f"{work}/volume_by_ticker_year")
-    body = ingest.ArchiveIngest(staging, [(per_day, lambda df: df), (per_ticker, ingest.ticker_year_rows)])
-    source = ingest.archive_stream(spark, root, "quote_archives.parquet")
-    ingest.run_ingest(source, body, f"{work}/_checkpoint")
-    return staging, per_day, per_ticker
+    table = totals and totals(spark, f"{work}/totals")
+    body = ingest.ArchiveIngest(staging, [(table, prepare)] if table else [])
+    ingest.run_ingest(ingest.archive_stream(spark, table_path(root, "quote_archives")), body, f"{work}/_checkpoint")
+    return staging, table and table.current()
 
 
 def stream_landed_archives(spark: SparkSession, root: str) -> DataFrame:
     """Ingest landed archives as a stream; each segment's session is appended once."""
-    staging, _, _ = _stream_into(spark, root, "stream_landed_archives")
-    return staging.appended()
+    return _stream_into(spark, root, "stream_landed_archives")[0].appended()
 
 
 def stream_rows_per_trade_date(spark: SparkSession, root: str) -> DataFrame:
     """Running count of streamed quote rows per trade date."""
-    _, per_day, _ = _stream_into(spark, root, "stream_rows_per_trade_date")
-    totals = per_day.current()
+    _, totals = _stream_into(spark, root, "stream_rows_per_trade_date", ingest.rows_per_trade_date_totals)
     if totals is None:
         return spark.createDataFrame([], "data_pregao date, quote_rows bigint")
     return totals.select("data_pregao", "quote_rows")
@@ -493,8 +561,8 @@ def stream_rows_per_trade_date(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
     """Running traded volume per ticker and year from streamed archives."""
-    _, _, per_ticker = _stream_into(spark, root, "stream_volume_by_ticker_year")
-    totals = per_ticker.current()
+    kind = ingest.volume_by_ticker_year_totals
+    _, totals = _stream_into(spark, root, "stream_volume_by_ticker_year", kind, ingest.ticker_year_rows)
     if totals is None:
         return spark.createDataFrame([], "cod_negociacao string, year int, total_volume decimal(38,0), quote_rows bigint")
     return totals.select("cod_negociacao", "year", "total_volume", "quote_rows")
@@ -503,6 +571,7 @@ def stream_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
 def late_archive_alerts(spark: SparkSession, root: str, max_delay_days: int = 3) -> DataFrame:
     """Daily archives landing more than max_delay_days after their session, as a stream."""
     work = new_work_dir(spark, "late_archive_alerts")
-    source = ingest.archive_stream(spark, root, "quote_archives.parquet")
+    source = ingest.archive_stream(spark, table_path(root, "quote_archives"))
     ingest.run_late_alerts(source, f"{work}/alerts", f"{work}/_checkpoint", max_delay_days)
-    return spark.read.parquet(f"{work}/alerts").select("source_path", "session_date", "landed_at", "delay_days")
+    alerts = "source_path string, session_date date, landed_at timestamp, delay_days int"
+    return spark.read.schema(alerts).parquet(f"{work}/alerts")

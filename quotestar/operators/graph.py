@@ -19,7 +19,6 @@ def component_labels(
     edges: DataFrame,
     left: str,
     right: str,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """(left, label) for every left node; label is the least left node of its component.
 
@@ -27,7 +26,8 @@ def component_labels(
     edges stay alone). `edges` has distinct (left, right) pairs, no NULLs.
     """
     labels = left_nodes.select(F.col(left), F.col(left).alias("label"))
-    for _ in range(max_rounds):
+    done = False
+    while not done:
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         pulled = edges.join(right_labels, right).select(left, "label")
         spread = labels.unionByName(pulled).groupBy(left).agg(F.min("label").alias("label"))
@@ -40,9 +40,7 @@ def component_labels(
         changed = jumped.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old"))
         done = changed.isEmpty()
         labels = jumped
-        if done:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return labels
 
 
 def component_sizes(labels: DataFrame, edges: DataFrame, left: str, right: str) -> DataFrame:

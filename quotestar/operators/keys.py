@@ -1,8 +1,9 @@
 """Surrogate keys that continue a sequence, in a stated order, without gaps.
 
 Rows are cut into blocks of consecutive lines of one archive. Block sizes
-are counted (one small row per block), a running sum over the blocks gives
-each block's first key, and a row number inside the block adds the rest.
+are counted (one small row per block). Running sums over the archives, and over
+the blocks of each archive, give each block's first key, and a row number
+inside the block adds the rest.
 No window ever holds more than one block, so a single huge archive (or
 one archive holding a third of all rows) never lands in one task, and the
 keys do not depend on how the input is partitioned.
@@ -40,11 +41,12 @@ def assign_ids(
     blocked = rows.withColumn("_blk", F.floor(F.col(line) / F.lit(block_rows)))
     block_keys = [*groups, "_blk"]
     sizes = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per block; the running sum is over a small table.
-    running = Window.orderBy(*[F.col(c).asc_nulls_first() for c in block_keys]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = sizes.select(*block_keys, (F.sum("_n").over(running) - F.col("_n")).alias("_off"))
+    # Where each group begins, from one row per group; where each block begins, within its group.
+    before = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = sizes.groupBy(*groups).agg(F.sum("_n").alias("_n"))
+    begins = totals.select(*groups, before(Window.orderBy(*[F.col(c).asc_nulls_first() for c in groups])).alias("_begin"))
+    within = sizes.select(*block_keys, before(Window.partitionBy(*groups).orderBy("_blk")).alias("_in"))
+    offsets = within.join(begins, groups).select(*block_keys, (F.col("_begin") + F.col("_in")).alias("_off"))
     inner = Window.partitionBy(*block_keys).orderBy(F.col(line))
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = blocked.join(offsets, block_keys).withColumn(

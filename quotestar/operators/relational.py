@@ -37,7 +37,7 @@ def insert_if_absent(
     incoming: DataFrame,
     key: str,
     attrs: Sequence[str],
-    order: str,
+    order: str | Column,
 ) -> DataFrame:
     """Upsert that never changes an existing key (INSERT ... ON CONFLICT DO NOTHING).
 

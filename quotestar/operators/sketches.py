@@ -12,35 +12,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimate a group is re-counted exactly; HLL++ can be off by one
-# or two at small cardinalities, and exact counts are cheap there.
-EXACT_BELOW = 200
+# 2 ** 14 registers: a relative standard deviation below 1 %. A sketch lists its
+# values while they are few, so small counts are exact.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_per_group(
-    df: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct non-NULL `value` per `group`, exact for small groups.
-
-    HyperLogLog++ (relative standard deviation `rsd`) runs over every row.
-    Groups whose estimate is small are counted exactly from (group, value)
-    pairs; that costs at most `exact_below` pairs per such group. How many
-    groups are small is not bounded, so the semi join is left to the
-    planner, which broadcasts the list only when its measured size allows.
-    """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(group)
-    exact = (
-        df.where(F.col(value).isNotNull())
-        .join(small, group, "left_semi")
-        .groupBy(group, value)
-        .agg(F.lit(1).alias("one"))
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    joined = est.join(exact, group, "left")
-    value_col = F.when(F.col("est") < exact_below, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("est"))
-    return joined.select(group, value_col.cast("long").alias("n"))
+def approx_distinct_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Estimated distinct non-NULL `value` per `group`, from one HyperLogLog sketch each."""
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_SIZE))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("n"))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:

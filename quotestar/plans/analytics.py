@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotestar.functions.labels import bdi_label, market_type_label
 from quotestar.functions.scalar import exact_sum
 from quotestar.operators.relational import rank_within, top_k, top_n_within
 
@@ -90,16 +91,15 @@ def quotes_per_company(fact: DataFrame, companies: DataFrame) -> DataFrame:
     return totals.orderBy(F.col("total_negociacoes").desc(), F.col("nome_empresa").asc_nulls_last())
 
 
-def max_price_per_class(fact: DataFrame, classes: DataFrame) -> DataFrame:
-    """Highest daily high per share class that has fact rows."""
-    per_class = fact.groupBy("especificacao_papel").agg(F.max("preco_maximo").alias("maior_preco_maximo"))
-    return per_class.join(classes.select("especificacao_papel"), "especificacao_papel", "left_semi")
+def max_price_per_class(fact: DataFrame) -> DataFrame:
+    """Highest daily high per share class; every class of the fact is in its dimension."""
+    return fact.groupBy("especificacao_papel").agg(F.max("preco_maximo").alias("maior_preco_maximo"))
 
 
-def highest_price_class(fact: DataFrame, classes: DataFrame) -> DataFrame:
+def highest_price_class(fact: DataFrame) -> DataFrame:
     """The share class with the highest daily high; a NULL maximum ranks first."""
     return top_k(
-        max_price_per_class(fact, classes),
+        max_price_per_class(fact),
         1,
         [F.col("maior_preco_maximo").desc_nulls_first(), F.col("especificacao_papel").asc()],
     )
@@ -183,28 +183,23 @@ def top_tickers_per_month(fact: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("year", "month", "cod_negociacao", "total_volume", "position")
 
 
-def volume_by_market_type_year(fact: DataFrame, market_types: DataFrame) -> DataFrame:
-    """Volume and rows per year and market type, with the market type's label.
-
-    Aggregates first, then joins the market-type dimension, which is
-    bounded by the 3-digit code space and therefore broadcast.
-    """
+def volume_by_market_type_year(fact: DataFrame) -> DataFrame:
+    """Volume and rows per year and market type, with the market type's label."""
     totals = fact.groupBy(_year().alias("year"), "tipo_mercado").agg(
         F.count(F.lit(1)).alias("quote_rows"), exact_sum("volume_total_negociado").alias("total_volume")
     )
-    joined = totals.join(F.broadcast(market_types), "tipo_mercado", "left")
-    return joined.select("year", "tipo_mercado", "desc_tipo_mercado", "quote_rows", "total_volume")
+    label = market_type_label("tipo_mercado").alias("desc_tipo_mercado")
+    return totals.select("year", "tipo_mercado", label, "quote_rows", "total_volume")
 
 
-def rows_by_bdi_category(fact: DataFrame, bdi: DataFrame) -> DataFrame:
+def rows_by_bdi_category(fact: DataFrame) -> DataFrame:
     """Rows, trades and volume per bulletin category, with the category label."""
     totals = fact.groupBy("cod_bdi").agg(
         F.count(F.lit(1)).alias("quote_rows"),
         exact_sum("numero_negocios").alias("total_trades"),
         exact_sum("volume_total_negociado").alias("total_volume"),
     )
-    joined = totals.join(F.broadcast(bdi), "cod_bdi", "left")
-    return joined.select("cod_bdi", "desc_cod_bdi", "quote_rows", "total_trades", "total_volume")
+    return totals.select("cod_bdi", bdi_label("cod_bdi").alias("desc_cod_bdi"), "quote_rows", "total_trades", "total_volume")
 
 
 def quarterly_volume_by_company(fact: DataFrame, companies: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -303,6 +298,22 @@ def daily_close_change(fact: DataFrame) -> DataFrame:
     return with_prev.withColumn("change_pct", change)
 
 
+def rolling_volatility_by_ticker(fact: DataFrame, returns: int = 21) -> DataFrame:
+    """Sample standard deviation of each ticker's latest `returns` daily log returns, on each session.
+
+    NULL until there are enough sessions, and while one of the returns is
+    missing because a price is missing or not above 0.
+    """
+    close, prev = F.col("close_price").cast("double"), F.col("prev_close").cast("double")
+    changes = daily_close_change(fact).withColumn("log_return", F.when((close > 0) & (prev > 0), F.ln(close / prev)))
+    latest = Window.partitionBy("cod_negociacao", F.col("data_pregao").isNull()).orderBy("data_pregao").rowsBetween(1 - returns, 0)
+    spread = F.stddev_samp("log_return").over(latest)
+    full = (F.count("log_return").over(latest) == returns) & F.col("data_pregao").isNotNull()
+    # Equal returns leave a rounding error of the sums behind.
+    volatility = F.when(full, F.when(spread < 1e-9, 0.0).otherwise(spread))
+    return changes.select("cod_negociacao", "data_pregao", "log_return", volatility.alias("volatility"))
+
+
 def daily_market_breadth(fact: DataFrame) -> DataFrame:
     """Per trade date, how many tickers closed up, down or flat against their previous session.
 

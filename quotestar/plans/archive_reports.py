@@ -5,44 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotestar.functions.scalar import file_name, segment_of
+from quotestar.functions.scalar import file_name, segment_of, utc_date
 from quotestar.schemas import RECORD_TYPE_TRAILER
+from quotestar.sources.archives import is_record
+from quotestar.sources.fixed_width import rejection_reason
 from quotestar.sources.manifest import DAILY_DAG
 
 
-def archive_audit(status: DataFrame, lines: DataFrame, rejected: DataFrame) -> DataFrame:
+def archive_audit(read: DataFrame) -> DataFrame:
     """Per landed archive: readable, member present, line count, trailer check, bad lines.
 
-    `status` is archive_status, `lines` read_zip_lines and `rejected` the
-    quarantined lines, all over the same archives. The trailer's characters
-    32 to 42 hold the member's line count, header and trailer included.
+    `read` is the result of `read_archives`; its lines and status rows meet in
+    one group per archive, which tasks reduce before they shuffle. The trailer's
+    characters 32 to 42 hold the member's line count, header and trailer
+    included. A member that cannot be read to its end has no lines.
     """
-    per_path = lines.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.max_by("line", "line_no").alias("last_line")
+    per_path = read.groupBy("source_path").agg(
+        F.max("is_zip").alias("is_zip"),
+        F.max("has_member").alias("has_member"),
+        F.count("line_no").alias("n_lines"),
+        F.max_by("line", "line_no").alias("last_line"),
+        F.count(F.when(is_record(), rejection_reason())).alias("n_bad"),
     )
-    bad = rejected.groupBy("source_path").agg(F.count(F.lit(1)).alias("n_bad"))
-    joined = status.join(per_path, "source_path", "left").join(bad, "source_path", "left")
-    has = F.col("has_member")
-    line_count = F.when(has, F.coalesce(F.col("n_lines"), F.lit(0)))
-    stated = F.trim(F.substring(F.col("last_line"), 32, 11))
-    trailer_ok = F.when(
-        has,
-        F.coalesce(
-            F.col("last_line").startswith(RECORD_TYPE_TRAILER)
-            & stated.rlike("^[0-9]+$")
-            & (stated.try_cast("long") == F.coalesce(F.col("n_lines"), F.lit(0))),
-            F.lit(False),
-        ),
-    )
-    return joined.select(
+    has, n_lines = F.col("has_member"), F.col("n_lines")
+    stated = F.trim(F.substring("last_line", 32, 11))
+    states_count = F.col("last_line").startswith(RECORD_TYPE_TRAILER) & (stated.try_cast("long") == n_lines)
+    return per_path.select(
         "source_path",
-        "file_name",
+        file_name("source_path").alias("file_name"),
         "is_zip",
         "has_member",
-        line_count.cast("long").alias("line_count"),
-        F.when(has, F.greatest(line_count - 2, F.lit(0))).cast("long").alias("record_count"),
-        trailer_ok.alias("trailer_ok"),
-        F.when(has, F.coalesce(F.col("n_bad"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("bad_lines"),
+        F.when(has, n_lines).alias("line_count"),
+        F.when(has, F.greatest(n_lines - 2, F.lit(0))).alias("record_count"),
+        F.when(has, F.coalesce(states_count & stated.rlike("^[0-9]+$"), F.lit(False))).alias("trailer_ok"),
+        F.col("n_bad").alias("bad_lines"),
     )
 
 
@@ -75,7 +71,7 @@ def run_log_gaps(runs: DataFrame) -> DataFrame:
     summary is small.
     """
     daily = runs.where(F.col("dag_id") == DAILY_DAG).select(
-        F.to_date("logical_date").alias("run_date"), "run_id", "state"
+        utc_date("logical_date").alias("run_date"), "run_id", "state"
     )
     per_day = daily.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -104,7 +100,7 @@ def archive_delays(archives: DataFrame) -> DataFrame:
         F.col("path").alias("source_path"), session.alias("session_date"), "landed_at"
     )
     return daily.where(F.col("session_date").isNotNull()).withColumn(
-        "delay_days", F.datediff(F.to_date("landed_at"), F.col("session_date")).cast("int")
+        "delay_days", F.datediff(utc_date("landed_at"), F.col("session_date")).cast("int")
     )
 
 

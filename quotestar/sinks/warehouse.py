@@ -21,9 +21,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +73,9 @@ SESSION_SCHEMA = T.StructType(
     ]
 )
 
+# One row per archive a batch opened.
+STATUS_SCHEMA = "source_path string, file_name string, is_zip boolean, has_member boolean, is_whole boolean, batch string"
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
@@ -83,10 +85,20 @@ CATALOG_SCHEMA = T.StructType(
 )
 
 
+# Files that a batch writes for each trade year.
+FILES_PER_YEAR = 8
+
+
 def _seq() -> int:
     return time.time_ns()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to `path`; any other trouble with it is an error."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 class StagingTable:
     """An append-only staging table with an optional read-only base table."""
 
@@ -94,7 +106,6 @@ class StagingTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
-        self._committed: list[tuple[str, str, int, int]] | None = None
         self._base_max: int | None = None
 
     @property
@@ -113,30 +124,25 @@ class StagingTable:
     def sessions_path(self) -> str:
         return f"{self.path}/sessions"
 
+    @property
+    def status_path(self) -> str:
+        return f"{self.path}/archives"
+
     def _append_log(self, rows: list[tuple]) -> None:
-        df = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._committed = None
+        """One file, so all rows become visible together."""
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def log(self) -> DataFrame:
-        """Commit log rows after the latest reset (one row per committed unit)."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        """Commit log rows since the latest reset, one per loaded unit."""
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         last_reset = log.where(F.col("kind") == "reset").agg(F.coalesce(F.max("seq"), F.lit(-1))).scalar()
         return log.where((F.col("kind") == "append") & (F.col("seq") > last_reset))
 
-    def committed(self) -> list[tuple[str, str, int]]:
-        """(unit, batch, rows) of every visible batch, in commit order.
-
-        One row per load unit (an archive or a run date), so it is small;
-        it is read once and re-read only after this object commits.
-        """
-        if self._committed is None:
-            rows = self.log().orderBy("seq").select("unit", "batch", "rows", "max_id").collect()
-            self._committed = [(r.unit, r.batch, r.rows, r.max_id) for r in rows]
-        return [(u, b, n) for u, b, n, _ in self._committed]
+    def has_unit(self, unit: str) -> bool:
+        """Whether a batch with this unit was committed."""
+        return not self.log().where(F.col("unit") == unit).isEmpty()
 
     def base_max_id(self) -> int:
         """Greatest key of the base table (0 without one); one scan, then remembered."""
@@ -150,26 +156,23 @@ class StagingTable:
 
     def max_id(self) -> int:
         """Greatest key of the whole table, from the base and the commit log."""
-        self.committed()
-        appended = [m for _, _, _, m in self._committed or [] if m is not None]
-        return max([self.base_max_id(), *appended])
+        return max(self.base_max_id(), self.log().agg(F.coalesce(F.max("max_id"), F.lit(0))).first()[0])
 
     def reset(self) -> None:
         """Make the table empty: later reads ignore every batch committed so far."""
         self._append_log([(_seq(), "reset", None, None, None, None)])
 
-    def _batches(self, schema: T.StructType, path: str) -> DataFrame:
-        ids = [b for _, b, _ in self.committed() if b]
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(path).where(F.col("batch").isin(ids))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)  # every committed batch was empty
+    def batches(self, schema: T.StructType | str, path: str, unit: str | None = None) -> DataFrame:
+        """What committed batches wrote under `path`, or only the batch of one unit."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)  # no batch has had such rows yet
+        log = self.log() if unit is None else self.log().where(F.col("unit") == unit)
+        visible = log.select("batch").distinct()
+        return self.spark.read.schema(schema).parquet(path).join(visible, "batch", "left_semi")
 
-    def appended_with_source(self) -> DataFrame:
+    def appended_with_source(self, unit: str | None = None) -> DataFrame:
         """Committed appended rows with source_path and line_no."""
-        return self._batches(BATCH_SCHEMA, self.data_path)
+        return self.batches(BATCH_SCHEMA, self.data_path, unit)
 
     def appended(self) -> DataFrame:
         """Rows appended by committed batches, in the staging schema."""
@@ -177,11 +180,15 @@ class StagingTable:
 
     def quarantined(self) -> DataFrame:
         """Lines rejected by committed batches."""
-        return self._batches(QUARANTINE_SCHEMA, self.quarantine_path).drop("batch")
+        return self.batches(QUARANTINE_SCHEMA, self.quarantine_path).drop("batch")
+
+    def unreadable(self) -> DataFrame:
+        """Archives that committed batches could not read to the end, and why."""
+        return self.batches(STATUS_SCHEMA, self.status_path).where("not is_whole").drop("batch", "is_whole")
 
     def sessions(self) -> DataFrame:
         """(source_path, data_pregao, rows, max_id) of every committed batch: small, per archive and day."""
-        return self._batches(SESSION_SCHEMA, self.sessions_path).drop("batch")
+        return self.batches(SESSION_SCHEMA, self.sessions_path).drop("batch")
 
     def rows(self) -> DataFrame:
         """The whole staging table: base rows and committed appended rows."""
@@ -191,38 +198,47 @@ class StagingTable:
         base = self.spark.read.schema(STAGE_SCHEMA).parquet(self.base)
         return base.unionByName(appended)
 
-    def append(self, rows: DataFrame, unit: str, rejected: DataFrame | None = None) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        units: Sequence[str],
+        rejected: DataFrame | None = None,
+        status: DataFrame | None = None,
+        replace: bool = False,
+    ) -> int:
         """Write `rows` (staging columns plus source_path, line_no) as one batch, then commit it.
 
-        Returns the number of rows written. The row count and greatest key
-        are read back from the written files, not recomputed from the input.
+        The log gets one row for each unit. With `replace`, the same commit
+        makes all earlier batches invisible, so readers see either the old rows
+        or the new ones. Returns the number of rows written. Row count and
+        greatest key are read back from the written files, not recomputed from
+        the input.
         """
         batch = uuid.uuid4().hex
-        out = rows.select(
-            *STAGE_COLUMNS,
-            "source_path",
-            "line_no",
-            F.year("data_pregao").cast("int").alias("trade_year"),
-            F.lit(batch).alias("batch"),
-        )
-        out.write.mode("append").partitionBy("trade_year", "batch").parquet(self.data_path)
+        tagged = F.lit(batch).alias("batch")
+        year = F.year("data_pregao").cast("int").alias("trade_year")
+        out = rows.select(*STAGE_COLUMNS, "source_path", "line_no", year, tagged)
+        # A year's rows go to a few tasks, however many tasks made them.
+        spread = F.pmod(F.xxhash64("id_pregao"), F.lit(FILES_PER_YEAR))
+        out.repartition("trade_year", spread).write.mode("append").partitionBy("trade_year", "batch").parquet(self.data_path)
         if rejected is not None:
-            rejected.select("source_path", "line_no", "reason", "line", F.lit(batch).alias("batch")).write.mode(
-                "append"
-            ).partitionBy("batch").parquet(self.quarantine_path)
-        try:
+            lines = rejected.select("source_path", "line_no", "reason", "line", tagged)
+            lines.write.mode("append").partitionBy("batch").parquet(self.quarantine_path)
+        if status is not None:
+            status.select("*", tagged).write.mode("append").partitionBy("batch").parquet(self.status_path)
+        n, top = 0, None
+        if path_exists(self.spark, self.data_path):
             mine = self.spark.read.schema(BATCH_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
             sessions = mine.groupBy("source_path", "data_pregao").agg(
                 F.count(F.lit(1)).alias("rows"), F.max("id_pregao").alias("max_id")
             )
-            sessions.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").partitionBy("batch").parquet(
-                self.sessions_path
-            )
-            index = self.spark.read.schema(SESSION_SCHEMA).parquet(self.sessions_path).where(F.col("batch") == batch)
-            n, top = index.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("max_id")).collect()[0]
-        except AnalysisException:
-            n, top = 0, None  # an empty first batch writes no data folder
-        self._append_log([(_seq(), "append", unit, batch, n, top)])
+            sessions.select("*", tagged).write.mode("append").partitionBy("batch").parquet(self.sessions_path)
+            if path_exists(self.spark, self.sessions_path):
+                index = self.spark.read.schema(SESSION_SCHEMA).parquet(self.sessions_path).where(F.col("batch") == batch)
+                n, top = index.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("max_id")).first()
+        seq = _seq()
+        reset = [(seq, "reset", None, None, None, None)] if replace else []
+        self._append_log(reset + [(seq + 1, "append", unit, batch, 0 if i else n, top) for i, unit in enumerate(units)])
         return n
 
     def record_report(self, name: str, report: DataFrame) -> DataFrame:
@@ -232,19 +248,12 @@ class StagingTable:
         rows, tagged with the time of the run.
         """
         run = _seq()
-        report.withColumn("reported_seq", F.lit(run)).coalesce(1).write.mode("append").parquet(
+        report.withColumn("reported_seq", F.lit(run)).write.mode("append").parquet(
             f"{self.path}/reports/{name}"
         )
         recorded = self.spark.read.parquet(f"{self.path}/reports/{name}")
         return recorded.where(F.col("reported_seq") == run).drop("reported_seq")
 
-    def commit_units(self, units: Iterable[str], batch: str | None = None, rows: int = 0) -> None:
-        """Record units that were handled without writing rows (for example: nothing to load)."""
-        seq = _seq()
-        entries = [(seq + i, "append", u, batch, rows, None) for i, u in enumerate(units)]
-        if entries:
-            self._append_log(entries)
-
 
 class StarCatalog:
     """Versioned star tables under one folder, published all together."""
@@ -274,10 +283,9 @@ class StarCatalog:
 
     def current(self) -> dict[str, str]:
         """Table name -> path of its published version (empty when nothing is published)."""
-        try:
-            cat = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.catalog_path):
             return {}
+        cat = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
         latest = cat.groupBy("table_name").agg(F.max_by("path", "seq").alias("path")).collect()
         return {r.table_name: r.path for r in latest}
 

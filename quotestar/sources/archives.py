@@ -6,19 +6,25 @@ Python on the executors: each task opens the archives of its input split,
 streams the member in fixed-size chunks and yields Arrow batches of raw
 line bytes. Decoding, numbering checks and everything after run in the JVM.
 
+A member is unzipped once. It is only used when it can be read to the end,
+so a damaged archive gives no lines at all instead of a few. Beside its lines,
+every archive gives one status row from the same pass.
+
 Memory per task is bounded by the chunk size and the batch size, not by
-the member: a large yearly member is never held as one string.
+the member: a large yearly member waits in a temporary file of its task.
 """
 
 from __future__ import annotations
 
 import io
+import shutil
 import sys
+import tempfile
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +39,14 @@ DEFAULT_ENCODING = "ISO-8859-1"
 CHUNK_BYTES = 8 << 20
 BATCH_LINES = 1 << 16
 
-RAW_LINE_SCHEMA = "source_path string, line_no bigint, is_last boolean, raw binary"
-ARCHIVE_STATUS_SCHEMA = "source_path string, is_zip boolean, has_member boolean"
+# Members up to this size are unzipped in memory.
+SPOOL_BYTES = 32 << 20
+# Lines that stay together when lines are spread over tasks.
+BLOCK_LINES = 1 << 16
+
+READ_SCHEMA = (
+    "source_path string, line_no bigint, is_last boolean, raw binary, is_zip boolean, has_member boolean, is_whole boolean"
+)
 
 
 def member_name(archive_name: str) -> str | None:
@@ -44,29 +56,30 @@ def member_name(archive_name: str) -> str | None:
     return None
 
 
-def _open_member(path: str, content: bytes | None):
-    """(is_zip, member file object or None) for one archive."""
-    if content is None:
-        return False, None
+def _unzip(path: str, content: bytes | None, spool) -> tuple[bool, bool, bool]:
+    """Unzip an archive's member into `spool`; say whether it is a ZIP, has the member, and could be read whole."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
     except (zipfile.BadZipFile, ValueError, OSError):
-        return False, None
+        return False, False, False
     wanted = member_name(path.rsplit("/", 1)[-1])
     if wanted is None or wanted not in archive.namelist():
-        return True, None
+        return True, False, False
     try:
-        return True, archive.open(wanted)
-    except (zipfile.BadZipFile, RuntimeError, NotImplementedError, OSError):
-        # An encrypted member or an unsupported compression method cannot be read.
-        return True, None
+        with archive.open(wanted) as member:
+            shutil.copyfileobj(member, spool, CHUNK_BYTES)
+    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, OSError):
+        # Damaged data, an encrypted member or an unknown compression method.
+        return True, True, False
+    spool.seek(0)
+    return True, True, True
 
 
 def _split_lines(fh, chunk_bytes: int) -> Iterator[list[bytes]]:
-    """Lists of complete lines (LF removed) from a binary stream, chunk by chunk.
+    """Lists of complete lines from a binary stream, chunk by chunk.
 
-    A final line without terminator is a line; a terminator at the very end
-    starts none.
+    Lines end with LF or CR LF. A final line without terminator is a line and
+    keeps a CR at its end; a terminator at the very end starts none.
     """
     rest = b""
     while True:
@@ -76,51 +89,43 @@ def _split_lines(fh, chunk_bytes: int) -> Iterator[list[bytes]]:
         pieces = (rest + data).split(b"\n")
         rest = pieces.pop()
         if pieces:
-            yield pieces
+            yield [piece.removesuffix(b"\r") for piece in pieces]
     if rest:
         yield [rest]
 
 
-def _read_or_explain(path: str, chunks: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
-    """Pass chunks through; a member that breaks off mid-stream fails naming its archive."""
-    try:
-        yield from chunks
-    except (zipfile.BadZipFile, EOFError, OSError) as exc:
-        raise ValueError(f"archive {path}: its member cannot be read to the end ({exc})") from exc
-
-
 def _batch(path: str, first_no: int, lines: list[bytes], last: bool) -> pa.RecordBatch:
     n = len(lines)
-    raw = pc.replace_substring_regex(pa.array(lines, pa.binary()), pattern="\r$", replacement="")
-    is_last = [False] * n
-    if last and n:
-        is_last[-1] = True
+    rows = {
+        "source_path": pa.array([path] * n, pa.string()),
+        "line_no": pa.array(range(first_no, first_no + n), pa.int64()),
+        "is_last": pa.array([False] * (n - 1) + [last], pa.bool_()),
+        "raw": pa.array(lines, pa.binary()),
+    }
+    return pa.RecordBatch.from_arrays([*rows.values(), *[pa.nulls(n, pa.bool_())] * 3], [*rows, "is_zip", "has_member", "is_whole"])
+
+
+def _status(path: str, found: tuple[bool, bool, bool]) -> pa.RecordBatch:
+    nothing = [pa.nulls(1, kind) for kind in (pa.int64(), pa.bool_(), pa.binary())]
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array([path] * n, pa.string()),
-            pa.array(range(first_no, first_no + n), pa.int64()),
-            pa.array(is_last, pa.bool_()),
-            raw,
-        ],
-        names=["source_path", "line_no", "is_last", "raw"],
+        [pa.array([path]), *nothing, *[pa.array([value]) for value in found]],
+        ["source_path", "line_no", "is_last", "raw", "is_zip", "has_member", "is_whole"],
     )
 
 
-def _member_line_batches(
+def _read_batches(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, batch_lines: int = BATCH_LINES
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            path = paths[i].as_py()
-            _, member = _open_member(path, contents[i].as_py())
-            if member is None:
-                continue
-            with member:
-                line_no = 1
-                pending: list[bytes] = []
-                for pieces in _read_or_explain(path, _split_lines(member, chunk_bytes)):
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path = path.as_py()
+            with tempfile.SpooledTemporaryFile(SPOOL_BYTES) as member:
+                found = _unzip(path, content.as_py(), member)
+                yield _status(path, found)
+                if not found[-1]:
+                    continue
+                line_no, pending = 1, []
+                for pieces in _split_lines(member, chunk_bytes):
                     pending.extend(pieces)
                     # Keep one line back: only the end of the stream says which line is last.
                     while len(pending) > batch_lines:
@@ -131,64 +136,36 @@ def _member_line_batches(
                     yield _batch(path, line_no, pending, last=True)
 
 
-def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        is_zip, has_member = [], []
-        for i, path in enumerate(paths):
-            ok, member = _open_member(path, contents[i].as_py())
-            is_zip.append(ok)
-            has_member.append(member is not None)
-            if member is not None:
-                member.close()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(is_zip, pa.bool_()), pa.array(has_member, pa.bool_())],
-            names=["source_path", "is_zip", "has_member"],
-        )
-
-
-def _under_partitioned(df: DataFrame) -> int:
-    """Cores to spread over when `df` has fewer scan splits than cores, else 0."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return cores if df.rdd.getNumPartitions() < cores else 0
-
-
-def spread_archives(archives: DataFrame) -> DataFrame:
-    """Archives over at least as many tasks as the cluster has cores.
-
-    A landing table of a few small files is one scan split (Spark packs
-    small files together), which would unzip everything in one task. Only
-    then are the archives redistributed by path: compressed bytes are the
-    cheapest thing to move. A large table already has enough splits and is
-    left alone, so nothing is shuffled at scale.
+def read_archives(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """The lines of every readable archive, and one status row per archive, from one unzip.
+
+    Lines have source_path, line_no (from 1), is_last (the member's final
+    line) and line (decoded, terminator removed, otherwise unchanged). A status
+    row has a NULL line_no, and says is_zip, has_member (exact case) and
+    is_whole (the member can be read to its end; others give no lines).
+
+    Lines are dealt to tasks in blocks, so the lines of a large archive do not
+    all stay in the task that unzipped it.
     """
-    cores = _under_partitioned(archives)
-    return archives.repartition(cores, "path") if cores else archives
+    raw = archives.select("path", "content").mapInArrow(_read_batches, READ_SCHEMA)
+    dealt = raw.repartition("source_path", F.floor(F.col("line_no") / F.lit(BLOCK_LINES)))
+    return dealt.withColumn("raw", F.decode("raw", encoding)).withColumnRenamed("raw", "line")
 
 
-def read_zip_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING, spread: bool = True) -> DataFrame:
-    """Every line of the expected member of every readable archive.
+def lines_of(read: DataFrame) -> DataFrame:
+    """The lines in the result of `read_archives`."""
+    return read.where(F.col("line_no").isNotNull()).select("source_path", "line_no", "is_last", "line")
 
-    Columns: source_path, line_no (from 1), is_last (the member's final
-    line), line (decoded, terminator removed, otherwise unchanged). Archives
-    that are not ZIPs, or lack the member (exact case), give no rows.
-    """
-    source = archives.select("path", "content")
-    raw = source.mapInArrow(_member_line_batches, RAW_LINE_SCHEMA)
-    cores = _under_partitioned(source) if spread else 0
-    if cores:
-        # Few splits: one task would also parse every line of every archive.
-        # Spreading the unzipped lines lets all cores parse; at scale the
-        # scan has enough splits and this shuffle never happens.
-        raw = raw.repartition(cores)
-    return raw.select("source_path", "line_no", "is_last", F.decode("raw", encoding).alias("line"))
 
+def status_of(read: DataFrame) -> DataFrame:
+    """The status rows in the result of `read_archives`, with the file name."""
+    status = read.where(F.col("line_no").isNull())
+    return status.select("source_path", file_name("source_path").alias("file_name"), "is_zip", "has_member", "is_whole")
 
-def archive_status(archives: DataFrame) -> DataFrame:
-    """Per archive path: file name, whether it opens as a ZIP, whether the member exists."""
-    status = spread_archives(archives.select("path", "content")).mapInArrow(_status_batches, ARCHIVE_STATUS_SCHEMA)
-    return status.select("source_path", file_name("source_path").alias("file_name"), "is_zip", "has_member")
+
+def read_zip_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Every line of the expected member of every readable archive."""
+    return lines_of(read_archives(archives, encoding))
 
 
 def drop_header(lines: DataFrame) -> DataFrame:
@@ -201,6 +178,11 @@ def drop_trailer(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_last"))
 
 
+def is_record() -> F.Column:
+    """Whether a row is a record line: neither the first nor the last line of its member, nor a status row."""
+    return (F.col("line_no") > 1) & ~F.col("is_last")
+
+
 def drop_header_and_trailer(lines: DataFrame) -> DataFrame:
     """Record lines: every line but the first and the last of each member.
 

@@ -14,17 +14,19 @@ micro-batch goes through `foreachBatch`:
 4. append them to the staging table as one committed batch, and fold the
    batch into running totals.
 
-Each step is keyed by the micro-batch id and skipped when already
-committed, so a restart that replays the last micro-batch changes nothing.
+Each step is keyed by the checkpoint's own id and the micro-batch number, and
+skipped when already committed, so a restart that replays the last micro-batch
+changes nothing. A new checkpoint over the same staging table reads all files
+again and adds only sessions that the table lacks.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,7 @@ from quotestar.operators.keys import assign_ids
 from quotestar.plans import archive_reports
 from quotestar.plans.loads import parse_archives
 from quotestar.schemas import ARCHIVE_SCHEMA
-from quotestar.sinks.warehouse import StagingTable
+from quotestar.sinks.warehouse import StagingTable, path_exists
 
 TOTALS_LOG_SCHEMA = T.StructType(
     [
@@ -45,12 +47,19 @@ TOTALS_LOG_SCHEMA = T.StructType(
 )
 
 
-def archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Archive rows (path, run_date, landed_at, size_bytes, content) from files landing in `folder`."""
-    reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+# Files of archive rows that one micro-batch takes.
+FILES_PER_BATCH = 100
+
+
+def archive_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Archive rows (path, run_date, landed_at, size_bytes, content) from the files of a table, as they land.
+
+    The table may be a folder of part files or a single file.
+    """
+    reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    # Spark takes a plain path for a folder; a pattern may match a file as well.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}")
 
 
 class RunningTotals:
@@ -71,25 +80,18 @@ class RunningTotals:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(TOTALS_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def units(self) -> set[str]:
-        log = self._log()
-        return set() if log is None else {r.unit for r in log.select("unit").collect()}
+    def _log(self) -> DataFrame:
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], TOTALS_LOG_SCHEMA)
+        return self.spark.read.schema(TOTALS_LOG_SCHEMA).parquet(self.log_path)
 
     def current(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
-            return None
-        latest = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return self.spark.read.parquet(latest[0].path) if latest else None
+        """The latest totals, or None before the first batch."""
+        latest = self._log().orderBy(F.col("seq").desc()).first()
+        return latest and self.spark.read.parquet(latest.path)
 
     def merge(self, rows: DataFrame, unit: str) -> None:
-        if unit in self.units():
+        if not self._log().where(F.col("unit") == unit).isEmpty():
             return
         partial = rows.groupBy(*self.keys).agg(*[fn().alias(name) for name, fn in self.measures.items()])
         previous = self.current()
@@ -121,60 +123,44 @@ def ticker_year_rows(rows: DataFrame) -> DataFrame:
 
 
 class ArchiveIngest:
-    """The foreachBatch body: parse, keep first deliveries, key, append, total."""
+    """The foreachBatch body: parse, keep first deliveries, key, append, total.
+
+    `totals` are kept up to date with what each batch appends, after its rows
+    went through the function beside them.
+    """
 
-    def __init__(self, staging: StagingTable, totals: list[tuple[RunningTotals, Callable[[DataFrame], DataFrame]]] = ()):
+    def __init__(self, staging: StagingTable, totals: Sequence[tuple[RunningTotals, Callable[[DataFrame], DataFrame]]] = ()):
         self.staging = staging
-        self.totals = list(totals)
-        self._base_days: list | None = None
-
-    def base_days(self, spark: SparkSession) -> DataFrame:
-        """Trade days of the base staging table, read once per query (a few thousand dates)."""
-        if self._base_days is None:
-            base = spark.read.parquet(self.staging.base).select("data_pregao")
-            self._base_days = [(r.data_pregao,) for r in base.where(F.col("data_pregao").isNotNull()).distinct().collect()]
-        return spark.createDataFrame(self._base_days, "data_pregao date")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        unit = f"micro-batch {batch_id}"
-        committed = {u for u, _, _ in self.staging.committed()}
-        if unit not in committed:
-            self._append(spark, batch, unit)
-        appended = self._batch_rows(unit)
+        self.totals = totals
+
+    def handle(self, batch: DataFrame, unit: str) -> None:
+        if not self.staging.has_unit(unit):
+            self._append(batch, unit)
         for table, prepare in self.totals:
-            table.merge(prepare(appended), unit)
-
-    def _batch_rows(self, unit: str) -> DataFrame:
-        ids = [b for u, b, _ in self.staging.committed() if u == unit and b]
-        return self.staging.appended_with_source().where(F.col("batch").isin(ids))
-
-    def _append(self, spark: SparkSession, batch: DataFrame, unit: str) -> None:
-        meta = [(r.path, r.landed_at) for r in batch.select("path", "landed_at").collect()]
-        archives = batch.select("path", "content")
-        rows, rejected, classified = parse_archives(archives)
-        landed = spark.createDataFrame(meta, "source_path string, landed_at timestamp")
-        rows = rows.join(F.broadcast(landed), "source_path").withColumn("segment", segment_folder("source_path"))
-        valid_pair = F.col("data_pregao").isNotNull()
-        # Earliest-landed archive per (segment, trade date) within this micro-batch.
-        first = (
-            rows.where(valid_pair)
-            .groupBy("segment", "data_pregao")
-            .agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
-            .select("segment", "data_pregao", F.col("first.source_path").alias("source_path"))
-        )
-        # One row per (segment, trade day): bounded by the calendar, so broadcast
-        # and a session holding a large share of the rows is never shuffled.
-        kept = rows.join(F.broadcast(first), ["segment", "data_pregao", "source_path"], "left_semi")
-        # Sessions already delivered, from the staging table's session index
-        # (one row per archive and day), not from a scan of the staged rows.
-        seen = self.staging.sessions().select(segment_folder("source_path").alias("segment"), "data_pregao").distinct()
-        kept = kept.join(seen, ["segment", "data_pregao"], "left_anti")
+            table.merge(prepare(self.staging.appended_with_source(unit)), unit)
+
+    def _append(self, batch: DataFrame, unit: str) -> None:
+        found = parse_archives(batch)
+        landed = batch.select(F.col("path").alias("source_path"), "landed_at")
+        segment = segment_folder("source_path").alias("segment")
+        # A row for each archive and session from here on, as tasks count before they shuffle.
+        sessions = found.rows.select("source_path", segment, "data_pregao").distinct().join(landed, "source_path")
+        first = sessions.groupBy("segment", "data_pregao").agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
+        seen = self.staging.sessions().select(segment, "data_pregao").distinct()
+        new = first.join(seen, ["segment", "data_pregao"], "left_anti")
         if self.staging.base is not None:
-            kept = kept.join(F.broadcast(self.base_days(spark)), "data_pregao", "left_anti")
+            base = batch.sparkSession.read.parquet(self.staging.base).select("data_pregao").distinct()
+            new = new.join(base, "data_pregao", "left_anti")
+        picked = new.select("data_pregao", "first.source_path", "first.landed_at")
+        kept = found.rows.join(picked, ["source_path", "data_pregao"])
         keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], self.staging.max_id())
-        self.staging.append(keyed, unit, rejected)
-        classified.unpersist()
+        self.staging.append(keyed, [unit], found.rejected, found.status)
+        found.held.unpersist()
+
+
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query writes into its checkpoint when it first starts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def run_ingest(
@@ -185,7 +171,11 @@ def run_ingest(
     processing_time: str | None = None,
 ):
     """Start the ingestion query; with `available_now` it drains what has landed and stops."""
-    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        ingest.handle(batch, f"{_checkpoint_id(batch.sparkSession, checkpoint)} batch {number}")
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -18,10 +18,8 @@ def member_lines(path: str, content: bytes):
     if name not in zf.namelist():
         return None
     text = zf.read(name).decode("latin-1")
-    parts = text.split("\n")
-    if parts and parts[-1] == "":
-        parts.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in parts]
+    *ended, last = text.split("\n")
+    return [line.removesuffix("\r") for line in ended] + ([last] if last else [])
 
 
 def rejection_reason(line: str):

@@ -10,6 +10,7 @@ import pytest
 from golden import golden_stage
 from landing import archives_frame, header, render, trailer, zip_member
 from plain_reading import member_lines, rejection_reason
+from test_plans import plan_text
 from quotestar.plans import archive_reports
 from quotestar.schemas import STAGE_COLUMNS
 from quotestar.sources import archives as zips
@@ -53,6 +54,7 @@ def _landing(spark):
             ("landing/segment=000/run_date=2024-01-06/COTAHIST_D06012024.ZIP", zip_member("COTAHIST_D06012024.TXT", "")),
             ("landing/segment=000/run_date=2024-01-07/COTAHIST_D07012024.ZIP", zip_member("COTAHIST_D07012024.TXT", header("H") + "\r\n" + trailer(2) + "\r\n")),
             ("landing/segment=000/run_date=2024-01-08/COTAHIST_D08012024.ZIP", zip_member("COTAHIST_D08012024.TXT", "only\r\r\n")),
+            ("landing/segment=000/run_date=2024-01-09/COTAHIST_D09012024.ZIP", zip_member("COTAHIST_D09012024.TXT", "a\r\nlast\r")),
         ],
     )
 
@@ -71,6 +73,20 @@ def test_lines_match_python_reading(landing):
             expected.append((r.path, i, i == len(lines), line))
     assert got == sorted(expected)
     assert any(line == "only\r" for _, _, _, line in got)  # one CR of CR CR LF is kept
+    assert any(line == "last\r" for _, _, _, line in got)  # a CR without LF ends no line
+
+
+def test_a_damaged_archive_gives_no_lines_and_stops_nothing(spark):
+    """The member's compressed bytes are overwritten on purpose, after a few megabytes that are still good."""
+    text = "\r\n".join(f"{i:040d}" for i in range(400_000))
+    good = zip_member("COTAHIST_D02012024.TXT", text)
+    middle = len(good) * 2 // 3
+    damaged = good[:middle] + b"\0" * 1_000 + good[middle + 1_000 :]
+    landing = archives_frame(spark, [("x/1/COTAHIST_D02012024.ZIP", damaged), ("x/2/COTAHIST_D02012024.ZIP", good)])
+    read = zips.read_archives(landing)
+    assert zips.lines_of(read).groupBy("source_path").count().collect() == [("x/2/COTAHIST_D02012024.ZIP", 400_000)]
+    status = {r.source_path: (r.is_zip, r.has_member, r.is_whole) for r in zips.status_of(read).collect()}
+    assert status == {"x/1/COTAHIST_D02012024.ZIP": (True, True, False), "x/2/COTAHIST_D02012024.ZIP": (True, True, True)}
 
 
 def test_records_drop_first_and_last_line(landing):
@@ -110,9 +126,9 @@ def test_fixed_width_fields_of_short_lines(spark):
 
 
 def test_archive_audit(landing):
-    lines = zips.read_zip_lines(landing)
-    rejected = fixed_width.quarantine_bad_records(zips.drop_header_and_trailer(lines))
-    audit = {r.source_path.split("/")[-1]: r for r in archive_reports.archive_audit(zips.archive_status(landing), lines, rejected).collect()}
+    report = archive_reports.archive_audit(zips.read_archives(landing))
+    assert plan_text(report).count("MapInArrow (") == 1
+    audit = {r.source_path.split("/")[-1]: r for r in report.collect()}
     a = audit["COTAHIST_D02012024.ZIP"]
     assert (a.is_zip, a.has_member, a.line_count, a.record_count, a.trailer_ok, a.bad_lines) == (True, True, 10, 8, True, 4)
     assert audit["COTAHIST_D03012024.ZIP"].trailer_ok is True

@@ -67,7 +67,7 @@ def test_quotes_per_company_counts_rows(stage):
 
 
 def test_highest_price_class(stage):
-    got = _rows(analytics.highest_price_class(star.fact_quotes(stage), star.dim_security(stage)))
+    got = _rows(analytics.highest_price_class(star.fact_quotes(stage)))
     assert got == [("CI", Decimal("99.99"))]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from golden import golden_stage
 from quotestar import jobs
-from quotestar.plans import rebuild, star
+from quotestar.plans import audits, rebuild, star
 from quotestar.sinks.warehouse import StarCatalog
 from quotestar.sources.tables import read_stage
 
@@ -61,4 +61,11 @@ def test_rebuild_counts_agree_with_the_key_audits(spark, data_dir, scratch):
     fk = jobs.foreign_key_violations(spark, root, as_of=as_of).count()
     for table in ("dim_calendar", "dim_tipo_mercado", "dim_empresas", "dim_papeis", "dim_cod_bdi"):
         assert result[table] == pk.get(table, 0)
-    assert result["fato_pregao"] == fk
+    assert result["fato_pregao"] == fk + pk.get("fato_pregao", 0)
+
+
+def test_one_pass_over_staging_serves_codes_and_counts(spark):
+    stage = golden_stage(spark)
+    summary = audits.stage_summary(stage, dt.date(2018, 1, 1), dt.date(2018, 12, 31))
+    assert sorted(summary.tipo_mercado) == sorted({r.tipo_mercado for r in stage.collect()})
+    assert summary.bad_dates == stage.where("data_pregao > '2018-12-31'").count()

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quotestar import jobs
 from quotestar.functions.scalar import segment_folder
 from quotestar.plans import archive_reports
 from quotestar.sinks.warehouse import StagingTable
@@ -65,8 +66,12 @@ def test_stream_appends_first_deliveries_and_survives_restart(spark, data_dir, l
     # Restart from the checkpoint: nothing new has landed, nothing changes.
     ingest.run_ingest(ingest.archive_stream(spark, landing_dir), body, checkpoint)
     assert staging.appended().count() == len(got)
+    # A new checkpoint reads all files again and finds every session in place.
+    ingest.run_ingest(ingest.archive_stream(spark, landing_dir), body, f"{checkpoint}-new")
+    assert staging.appended().count() == len(got)
     # Replaying an already committed micro-batch is a no-op too.
-    body(spark.read.parquet(landing_dir), 0)
+    first = staging.log().first().unit
+    body.handle(spark.read.parquet(landing_dir), first)
     assert staging.appended().count() == len(got)
     assert {r.data_pregao: r.quote_rows for r in per_day.current().collect()} == totals
 
@@ -113,3 +118,31 @@ def test_files_landing_over_time_give_the_same_result(spark, data_dir, scratch):
         many = run(landing, staged, os.path.join(scratch, "ckpt-many"))
     got = [tuple(r) for r in many.appended().orderBy("id_pregao").collect()]
     assert got == expected
+
+
+def test_a_new_checkpoint_loses_no_file(spark, data_dir, scratch):
+    """Files that landed after the first query stopped are read by one with a new checkpoint."""
+    small = os.path.join(data_dir, "sf0.001")
+    base = table_path(small, "quote_stage")
+    archives = spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(small, "quote_archives"))
+    early = F.col("run_date") < "2024-02-01"
+    landing, staging = os.path.join(scratch, "landing"), StagingTable(spark, os.path.join(scratch, "stage"), base=base)
+    totals = ingest.volume_by_ticker_year_totals(spark, os.path.join(scratch, "totals"))
+    for i, part in enumerate((archives.where(early), archives.where(~early))):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        body = ingest.ArchiveIngest(staging, [(totals, ingest.ticker_year_rows)])
+        ingest.run_ingest(ingest.archive_stream(spark, landing), body, os.path.join(scratch, f"checkpoint-{i}"))
+    rows = staging.appended_with_source().select("source_path", "line_no").collect()
+    assert sorted(map(tuple, rows)) == sorted(_expected(spark, landing, base))
+    sums = staging.appended().where("cod_negociacao is not null").groupBy("cod_negociacao", F.year("data_pregao").alias("year"))
+    want = {(r.cod_negociacao, r.year): (r.v, r.n) for r in sums.agg(F.sum("volume_total_negociado").alias("v"), F.count("*").alias("n")).collect()}
+    assert {(r.cod_negociacao, r.year): (r.total_volume, r.quote_rows) for r in totals.current().collect()} == want
+
+
+@pytest.mark.parametrize("job", ["stream_landed_archives", "late_archive_alerts"])
+def test_a_table_in_many_files_gives_what_one_file_gives(spark, data_dir, scratch, job):
+    small = os.path.join(data_dir, "sf0.001")
+    for name in ("quote_stage", "quote_archives"):
+        spark.read.parquet(table_path(small, name)).repartition(5).write.parquet(table_path(scratch, name))
+    one, many = (sorted(map(str, getattr(jobs, job)(spark, root).collect())) for root in (small, scratch))
+    assert one == many and one
