@@ -31,7 +31,7 @@ PADDING = max(WIDTHS) - 1
 # Long texts are read in parts of so many words, with the next words as context, and short ones together.
 PART_WORDS, TOGETHER = 50_000, 500
 # Labelled texts that are collected for training and calibration.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 # Frequent function words of each language.
 FUNCTION_WORDS = {
     "de": "der die und das den ist nicht ein eine zu von mit sich des auf für im dem",
@@ -104,13 +104,15 @@ def languages(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _association(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """How much more often each bucket occurs in toxic texts, from -1 to 1, by the two shares' distance in deviations."""
+    """How much more often each bucket occurs in toxic texts, from -1 to 1, by the two shares' distance in standard deviations."""
     counts = np.zeros((2, BUCKETS))
     for text, label in zip(texts, toxic):
         counts[int(label), np.unique(text)] += 1
     n = np.array([[max(1, (~toxic).sum())], [max(1, toxic.sum())]])
     shares, overall = counts / n, (counts.sum(axis=0) + 1) / n.sum()
-    return np.tanh((shares[1] - shares[0]) / np.sqrt(overall * (1 / n[0] + 1 / n[1])) / 8)
+    deviations = (shares[1] - shares[0]) / np.sqrt(overall * (1 / n[0] + 1 / n[1]))
+    # Relative to the clearest few; the third power keeps what is left to chance near zero.
+    return np.clip(deviations / max(1, np.partition(deviations, -10)[-10]), -1, 1) ** 3
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int = 64, rate: float = 0.01) -> TextCnn:
@@ -120,8 +122,6 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: in
     chosen = np.flatnonzero(~held)
     embeddings = np.zeros((BUCKETS, SIZE), np.float32)
     embeddings[:, 0] = _association([texts[i] for i in chosen], toxic[chosen])
-    seen = np.unique(np.concatenate([texts[i] for i in chosen] or [np.empty(0, np.int64)]))
-    embeddings[seen, 1:] = random.normal(0, 0.02, (len(seen), SIZE - 1))
     embeddings[0] = 0
     shape = (SIZE, FILTERS)
     kernels = [random.normal(0, 0.3, (width, *shape)).astype(np.float32) for width in WIDTHS]
@@ -161,12 +161,13 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: in
 
 
 def _best_boundary(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """Where the fewest texts are on the wrong side, in the middle of the best gap."""
+    """Where the fewest texts are on the wrong side, in the middle of the widest such gap."""
     order = np.argsort(logits)
     logits, toxic = logits[order], toxic[order]
     wrong = np.concatenate([[0], np.cumsum(toxic)]) + (~toxic).sum() - np.concatenate([[0], np.cumsum(~toxic)])
     edges = np.concatenate([[logits[0] - 1], (logits[1:] + logits[:-1]) / 2, [logits[-1] + 1]])
-    return float(np.median(edges[wrong == wrong.min()]))
+    widths = np.diff(np.concatenate([[logits[0] - 2], logits, [logits[-1] + 2]]))
+    return float(edges[np.where(wrong == wrong.min(), widths, -1).argmax()])
 
 
 def _set_boundaries(model: TextCnn, texts: list[np.ndarray], toxic: np.ndarray, least: int = 10) -> None:
@@ -200,12 +201,15 @@ def fit_toxicity(
     )
     sample = usable.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(sample), "id").select("text", "toxic").collect()
-    buckets, toxic = [], []
-    for row in rows:
-        buckets.append(word_buckets(row.text))
-        toxic.append(row.toxic)
-    return train(buckets, np.array(toxic, bool))
+
+    def hashed(found: list[str | None]) -> list[pa.Array]:
+        return [pa.array([word_buckets(text).astype(np.int32) for text in found], pa.list_(pa.int32()))]
+
+    # Hashed words take a fraction of the driver's memory that texts would.
+    rows = map_texts(texts.join(F.broadcast(sample), "id"), "text", "buckets array<int>", hashed, ["toxic"]).toArrow()
+    buckets, toxic = rows["buckets"].combine_chunks(), rows["toxic"].to_numpy().astype(bool)
+    words, bounds = buckets.values.to_numpy(), buckets.offsets.to_numpy()
+    return train([words[a:b] for a, b in zip(bounds, bounds[1:])], toxic)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:

@@ -9,7 +9,7 @@ import random
 import tiktoken
 from odd_documents import SCHEMA, odd_documents, odd_rows
 
-from quotestar.llm.byte_bpe import PATTERN, PerfectHash, byte_bpe, decode_ids, encode_texts
+from quotestar.llm.byte_bpe import PATTERN, PerfectHash, decode_ids, encode_texts, word_encoder
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -32,7 +32,7 @@ def test_ids_of_random_texts():
     pick, expected = random.Random(3), reference()
     alphabet = "aabcdeeiot  \n\t\r'sTHE019.,!#é東  \x1c"
     texts = ["".join(pick.choice(alphabet) for _ in range(pick.randint(0, 60))) for _ in range(3_000)]
-    ids, ends = byte_bpe(RANKS)[1].encode(texts)
+    ids, ends = word_encoder(RANKS).encode(texts)
     found = [ids[a:b].tolist() for a, b in zip([0, *ends[:-1]], ends)]
     assert found == [expected.encode_ordinary(text) for text in texts]
 

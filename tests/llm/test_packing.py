@@ -52,6 +52,18 @@ def test_an_empty_table_packs_to_an_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], SCHEMA), TOKENIZER)).count() == 0
 
 
+def plain_best_fit(counts: dict[int, int], size: int) -> int:
+    """How many sequences best fit takes when it places one piece after the other, the longest first."""
+    spaces: list[int] = []
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            fitting = [space for space in spaces if space >= length]
+            if fitting:
+                spaces.remove(min(fitting))
+            spaces.append(min(fitting, default=size) - length)
+    return len(spaces)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_gives_each_piece_a_place_of_its_own(seed):
     random = np.random.default_rng(seed)
@@ -66,5 +78,4 @@ def test_plan_gives_each_piece_a_place_of_its_own(seed):
             assert rank not in ranks[length]
             ranks[length].add(rank)
     assert {length: len(found) for length, found in ranks.items()} == counts
-    least = -(-sum(length * n for length, n in counts.items()) // 100)
-    assert len(used) <= 1.1 * least + 1
+    assert len(used) == plain_best_fit(counts, 100)

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 from odd_documents import SCHEMA, odd_documents, odd_rows, prose
+from pyspark.sql import functions as F
 
 from quotestar.llm.toxicity import (
     PART_WORDS, drop_toxic, fit_toxicity, held_out, languages, score_toxicity, train, word_buckets,
@@ -30,7 +31,7 @@ def test_held_out_documents_are_scored_right(spark):
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows] + [(None, 1), (5, None)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
-    unseen = score_toxicity(docs, model).where(held_out(docs["doc_id"])).collect()
+    unseen = score_toxicity(docs, model).where(held_out(F.col("doc_id"))).collect()
     right = [(r.score >= 0.5) == rows[r.doc_id][2] for r in unseen]
     assert len(right) > 200 and np.mean(right) > 0.97
     assert all(0 <= r.score <= 1 for r in unseen)
