@@ -512,9 +512,13 @@ def warehouse_setup_and_nights(
 
 
 def published_star_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The five headline reports from the star that the warehouse in `target` last published."""
-    target = target or new_work_dir(spark, "warehouse")
-    warehouse_setup_and_nights(spark, root, target)
+    """The five headline reports from the star that the warehouse in `target` last published.
+
+    Without a `target`, a warehouse is set up and brought up to date first.
+    """
+    if target is None:
+        target = new_work_dir(spark, "warehouse")
+        warehouse_setup_and_nights(spark, root, target)
     return published_reports(Warehouse(spark, target).star)
 
 
