@@ -28,6 +28,8 @@ from quotestar.llm.tokens import WordEncoder, take_runs
 # How this vocabulary's texts are cut into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_ENTRIES = 4
+# Words that a worker remembers; decoding runs beside it in a worker of its own.
+MOST_WORDS = 400_000
 STEP = 0x9E3779B97F4A7C15  # odd, so that every displacement gives another slot order
 BITS = (1 << 64) - 1
 
@@ -73,12 +75,17 @@ class PerfectHash:
         return np.where(same, found, -1)
 
 
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """The tokens of a file that has a base64 token and its rank on each line."""
+    with open(ranks_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class ByteBpe:
-    """Encodes and decodes by the ranks in a file with a base64 token and its rank on each line."""
+    """Encodes words by the ranks of a file."""
 
     def __init__(self, ranks_file: str, pattern: str = PATTERN):
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = read_ranks(ranks_file)
         self._pattern = regex.compile(pattern)
         self._tokens = list(ranks)
         self._ranks = np.array(list(ranks.values()), np.uint32)
@@ -91,10 +98,6 @@ class ByteBpe:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
-        by_rank = dict(zip(ranks.values(), ranks))
-        ordered = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
-        self._flat = np.frombuffer(b"".join(ordered), np.uint8)
-        self._ends = np.concatenate([[0], np.cumsum([len(token) for token in ordered])])
 
     def merge(self, word: bytes) -> list[int]:
         """Merge the bytes of `word`, always the pair with the lowest rank and of equal ones the first."""
@@ -133,16 +136,30 @@ class ByteBpe:
         last = np.cumsum([len(word) for word in cut])
         return joined, np.diff(ends[last], prepend=0)
 
+
+@lru_cache(maxsize=2)
+def word_encoder(ranks_file: str) -> WordEncoder:
+    """This worker's encoder, which remembers words."""
+    return WordEncoder(ByteBpe(ranks_file).encode_words, most_words=MOST_WORDS)
+
+
+class TokenBytes:
+    """What each id stands for."""
+
+    def __init__(self, ranks_file: str):
+        tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
+        ordered = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+        self._flat = np.frombuffer(b"".join(ordered), np.uint8)
+        self._ends = np.concatenate([[0], np.cumsum([len(token) for token in ordered])])
+
     def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that `ids` stand for."""
-        return take_runs(self._flat, self._ends, ids.astype(np.int64))[0].tobytes()
+        return take_runs(self._flat, self._ends, ids)[0].tobytes()
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(ranks_file: str) -> tuple[ByteBpe, WordEncoder]:
-    """This worker's tables, and its encoder that remembers words."""
-    bpe = ByteBpe(ranks_file)
-    return bpe, WordEncoder(bpe.encode_words)
+def token_bytes(ranks_file: str) -> TokenBytes:
+    """This worker's table for decoding."""
+    return TokenBytes(ranks_file)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,7 +168,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            ids, ends = byte_bpe(ranks_file)[1].encode(batch.column(1).to_pylist())
+            ids, ends = word_encoder(ranks_file).encode(batch.column(1).to_pylist())
             bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
             lists = pa.ListArray.from_arrays(bounds, pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], schema.names)
@@ -169,8 +186,8 @@ def decode_ids(
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            bpe = byte_bpe(ranks_file)[0]
-            found = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(at)]
+            tokens = token_bytes(ranks_file)
+            found = [tokens.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], schema.names)
 
     return rows.mapInArrow(decode, schema)

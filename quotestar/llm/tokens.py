@@ -23,8 +23,8 @@ PUNCTUATION = r"!-/:-@\[-`{-~"
 WORD = re.compile(
     f"[{WHITE_SPACE}]*[{LETTER}]++(?![^{WHITE_SPACE}{PUNCTUATION}])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 )
-# When a worker holds this many words, it forgets all but the first ones, which are the most frequent.
-MOST_WORDS, KEPT_WORDS = 1_000_000, 300_000
+# When a worker holds this many words, it forgets all but the first third, which are the most frequent.
+MOST_WORDS = 1_000_000
 TOGETHER = 2_000
 
 
@@ -51,22 +51,27 @@ class WordEncoder:
     `encode_words` returns the ids of a list of words, joined, and how many ids each word has.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None):
-        self._encode_words = encode_words
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        end_id: int | None = None,
+        most_words: int = MOST_WORDS,
+    ):
+        self._encode_words, self._most_words = encode_words, most_words
         self._numbers = _Numbers({None: 0})
         self._numbers.new = []
         self._ids = np.array([] if end_id is None else [end_id], np.uint32)
         self._ends = np.array([0, len(self._ids)])
 
     def _forget(self) -> None:
-        self._numbers = _Numbers(islice(self._numbers.items(), KEPT_WORDS))
+        self._numbers = _Numbers(islice(self._numbers.items(), 1 + self._most_words // 3))
         self._numbers.new = []
         self._ends = self._ends[: len(self._numbers) + 1]
         self._ids = self._ids[: self._ends[-1]]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids end in it; a null text is empty."""
-        if len(self._numbers) > MOST_WORDS:
+        if len(self._numbers) > self._most_words:
             self._forget()
         words = [WORD.findall(text or "") for text in texts]
         last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
