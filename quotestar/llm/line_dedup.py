@@ -5,6 +5,10 @@ is found again anywhere later, in the same document or another one, is removed
 there; windows that overlap or touch make up one longer passage. Single lines
 that recur by chance, such as headings, stay.
 
+Long lines are first cut at the ends of sentences, so that a passage is found
+however its text is dealt over lines. A text shorter than a window is a window
+of its own, so a copy of a short document is removed too.
+
 A removed line always has an earlier copy, so no line's text is lost
 altogether. All work is done by DataFrame functions.
 """
@@ -17,21 +21,46 @@ from pyspark.sql import functions as F
 from quotestar.llm.storage import shared_copy
 
 WINDOW = 3
+# A part of a long line: 50 to 100 characters up to the end of a sentence, else up to a space, else as many as there are.
+# The line break before it does not count, so a line is cut alike wherever it stands.
+PART = (
+    r"(?s)\n?(?:.{50,100}?(?:[.!?\u2026][\"'\u2019\u201d\u00bb)\]]*\s+|[\u3002\uff01\uff1f]|\z)"
+    r"|.{50,100}(?<=\s)"
+    r"|.{1,100})"
+)
+SPACE = " \t\n\x0b\f\r"
 
 
 def _lines(text: Column) -> Column:
-    """The lines of a text; one without visible text belongs to the line before it."""
-    return F.split(F.coalesce(text, F.lit("")), r"\n(?=[^\S\n]*\S)")
+    """The lines of a text, long ones in parts; put together they are the text.
+
+    A line begins with its line break. One without visible text belongs to the
+    line before it.
+    """
+    whole = F.split(text, r"(?=\n[^\S\n]*\S)")
+    parts = lambda line: F.when(line == "", F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(PART), F.lit(0)))
+    return F.flatten(F.transform(whole, parts))
 
 
-def _without_spans(lines: Column, starts: Column) -> Column:
-    """`lines` without the windows that begin at the sorted places in `starts`."""
+def _spans(starts: Column) -> list[Column]:
+    """First and last windows of the passages that the windows at the sorted places in `starts` make up."""
     far = lambda a, b: b > a + WINDOW  # window b neither overlaps nor touches window a
     begins = F.filter(starts, lambda s, i: (i == 0) | far(F.get(starts, i - 1), s))
     ends = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | far(s, F.get(starts, i + 1)))
-    gap_starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda s: s + WINDOW))
+    return [begins.alias("begins"), ends.alias("ends")]
+
+
+def _without_spans(lines: Column, begins: Column, ends: Column) -> Column:
+    """The runs of `lines` around these passages."""
+    gap_starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda s: F.least(s + WINDOW, F.size(lines))))
     gap_ends = F.concat(begins, F.array(F.size(lines)))
-    return F.flatten(F.zip_with(gap_starts, gap_ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+    return F.zip_with(gap_starts, gap_ends, lambda a, b: F.slice(lines, a + 1, b - a))
+
+
+def _joined(runs: Column) -> Column:
+    """The text of all runs, with a line break wherever something between them is gone."""
+    text = lambda run, i: F.when(i == 0, F.array_join(run, "")).otherwise(F.regexp_replace(F.array_join(run, ""), r"\A\n", ""))
+    return F.array_join(F.filter(F.transform(runs, text), lambda t: t != ""), "\n")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,27 +69,33 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Earlier means in a document with a smaller id, or further up in the same
     one; null ids come last, and rows that share an id have some fixed order.
     Lines are compared without white space at their ends. Returns one row per
-    row: the id column, text (what is left), n_lines and n_removed. Null and
-    empty texts stay empty; texts of fewer than three lines stay whole. Other
+    row: the id column, text (what is left), n_lines and n_removed, where each
+    part of a long line counts as a line. A text of fewer than three lines goes
+    only if an earlier text is the same. Null and empty texts stay empty. Other
     columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), _lines(F.coalesce(text_col, F.lit(""))).alias("lines"))
     held = shared_copy(texts.withColumn("row_no", F.monotonically_increasing_id()), "line_dedup")
-    trimmed = F.transform(_lines(F.col("text")), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
-    lined = held.select("id", "row_no", trimmed.alias("lines")).where(F.size("lines") >= WINDOW)
-    places = F.sequence(F.lit(0), F.size("lines") - WINDOW)
+    trimmed = F.transform("lines", lambda line: F.trim(line, F.lit(SPACE)))
+    lined = held.select("id", "row_no", trimmed.alias("lines")).where(F.exists("lines", lambda line: line != ""))
+    places = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0)))
     hashed = F.transform(places, lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i + 1, WINDOW), "\n"))))
     windows = lined.select(F.struct(F.col("id").isNull(), "id", "row_no").alias("row"), F.posexplode(hashed).alias("place", "window"))
     at = F.struct("row", "place")
     # Counted before the shuffle, so a window in a third of all documents is a row per task.
     repeated = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(repeated.select("window", "first"), "window").where(at != F.col("first"))
-    starts = later.groupBy("row.row_no").agg(F.sort_array(F.collect_list("place")).alias("starts"))
-    left = held.join(starts, "row_no", "left").withColumn("lines", _lines(F.col("text")))
-    rest = F.when(F.col("starts").isNull(), F.col("lines")).otherwise(_without_spans(F.col("lines"), F.col("starts")))
-    return left.withColumn("rest", rest).select(
+    # Only what tells places apart goes along with every window.
+    found = windows.select("window", "row.row_no", "place")
+    firsts = repeated.select("window", F.col("first.row.row_no").alias("first_row"), F.col("first.place").alias("first_place"))
+    later = found.join(firsts, "window").where("row_no != first_row or place != first_place")
+    starts = later.groupBy("row_no").agg(F.sort_array(F.collect_list("place")).alias("starts"))
+    # Written first, as its size then decides whether all texts must be shuffled to meet it.
+    spans = shared_copy(starts.select("row_no", *_spans(F.col("starts"))), "line_dedup_spans")
+    left = held.join(spans, "row_no", "left")
+    runs = F.when(F.col("begins").isNull(), F.array("lines")).otherwise(_without_spans(F.col("lines"), F.col("begins"), F.col("ends")))
+    return left.withColumn("runs", runs).select(
         F.col("id").alias(id_col),
-        F.array_join("rest", "\n").alias("text"),
+        _joined(F.col("runs")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("rest")).cast("long").alias("n_removed"),
+        (F.size("lines") - F.size(F.flatten("runs"))).cast("long").alias("n_removed"),
     )

@@ -9,18 +9,36 @@ from odd_documents import SCHEMA, odd_documents, odd_rows
 from quotestar.llm.line_dedup import dedup_lines
 
 
+def parts(line: str) -> list[str]:
+    """A line in parts of 50 to 100 characters that end with a sentence, else at a space."""
+    out = []
+    while line:
+        least = 50 + (line[0] == "\n" and len(line) > 1)
+        ends = [m.end() for m in re.finditer(r"[.!?…][\"'’”»)\]]*[ \t\n\x0b\f\r]+|[。！？]", line) if least <= m.start() <= least + 50]
+        spaces = [i for i in range(least, least + 51) if line[i - 1 : i] in set(" \t\n\x0b\f\r")]
+        at = ends[0] if ends else len(line) if len(line) <= least + 50 else spaces[-1] if spaces else least + 50
+        out.append(line[:at])
+        line = line[at:]
+    return out or [""]
+
+
 def plain(rows: list[tuple]) -> list[tuple]:
     """(id, text, lines, removed) for (id, text) rows in order."""
     seen, out = set(), []
     for doc_id, text in rows:
-        lines = re.split(r"\n(?=[^\S\n]*\S)", text or "")
+        lines = [part for line in re.split(r"(?!\A)(?=\n[^\S\n]*\S)", text or "", flags=re.ASCII) for part in parts(line)]
         gone: set[int] = set()
-        for i in range(len(lines) - 2):
-            window = tuple(line.strip() for line in lines[i : i + 3])
-            if window in seen:
-                gone |= {i, i + 1, i + 2}
+        for i in range(max(len(lines) - 2, 1)):
+            window = tuple(line.strip(" \t\n\x0b\f\r") for line in lines[i : i + 3])
+            if window in seen and any(window):
+                gone |= set(range(i, min(i + 3, len(lines))))
             seen.add(window)
-        out.append((doc_id, "\n".join(line for i, line in enumerate(lines) if i not in gone), len(lines), len(gone)))
+        left = ""
+        for i, line in enumerate(lines):
+            if i not in gone:
+                cut = i and i - 1 in gone
+                left += ("\n" if cut and left else "") + (line.removeprefix("\n") if cut else line)
+        out.append((doc_id, left, len(lines), len(gone)))
     return out
 
 
@@ -50,5 +68,33 @@ def test_passages_inside_and_across_documents(spark):
     assert (left[3], left[4], left[6], left[7]) == (rows[2][1], "r\nend" if left[4].startswith("r") else "end", "", "tail\na")
 
 
+def test_long_passages_on_one_line_and_copies_of_short_texts(spark):
+    # Made-up sentences.
+    passage = " ".join(f"Sentence {i} of this passage tells how the harbour looked on day {i}." for i in range(9))
+    endless = " ".join(f"word{i}" for i in range(90))
+    unspaced = "".join(map(str, range(150)))
+    rows = [
+        (1, f"Title\n{passage}"),
+        (2, f"Another title\n{passage}\nAn end of its own"),
+        (3, f"This opening sentence is new, and it is long enough to stand alone. {passage} This closing one is new as well."),
+        (4, "A short note.\nSigned"),
+        (5, "A short note.\nSigned"),
+        (6, "A short note.\nSigned\nby another"),
+        (7, endless),
+        (8, f"Title\n{endless}"),
+        (9, " "),
+        (10, " "),
+        (11, None),
+        (12, unspaced),
+        (13, f"Title\n{unspaced}"),
+    ]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == plain(rows)
+    left = {r.doc_id: r.text for r in found}
+    assert left[2] == "Another title\nAn end of its own"
+    assert left[3].split("\n") == ["This opening sentence is new, and it is long enough to stand alone. ", "This closing one is new as well."]
+    assert (left[4], left[5], left[6], left[8], left[13]) == (rows[3][1], "", rows[5][1], "Title", "Title")
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], SCHEMA)).count() == 0
