@@ -14,6 +14,10 @@ micro-batch goes through `foreachBatch`:
 4. append them to the staging table as one committed batch, and fold the
    batch into running totals.
 
+All that has landed when a query drains a table is one micro-batch, so neither
+the number nor the order of the table's files decides which archive comes
+first. A query that keeps running takes archives as they arrive.
+
 Each step is keyed by the checkpoint's own id and the micro-batch number, and
 skipped when already committed, so a restart that replays the last micro-batch
 changes nothing. A new checkpoint over the same staging table reads all files
@@ -47,7 +51,7 @@ TOTALS_LOG_SCHEMA = T.StructType(
 )
 
 
-# Files of archive rows that one micro-batch takes.
+# Files of archive rows that one micro-batch of a query that keeps running takes.
 FILES_PER_BATCH = 100
 
 
@@ -170,20 +174,24 @@ def run_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the ingestion query; with `available_now` it drains what has landed and stops."""
+    """Start the ingestion query; with `available_now` it drains what has landed and stops.
+
+    A drain takes everything at once, whatever the stream's files per batch.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
         ingest.handle(batch, f"{_checkpoint_id(batch.sparkSession, checkpoint)} batch {number}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
+        # `once` is the trigger without a limit on files. If a batch was cut short, the first start only repeats that one.
+        for _ in range(2):
+            query = writer.trigger(once=True).start()
+            query.awaitTermination()
+        return query
+    if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return writer.start()
 
 
 def run_late_alerts(stream: DataFrame, out: str, checkpoint: str, max_delay_days: int = 3):

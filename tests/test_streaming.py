@@ -120,6 +120,25 @@ def test_files_landing_over_time_give_the_same_result(spark, data_dir, scratch):
     assert got == expected
 
 
+def test_files_out_of_landing_order_give_first_deliveries(spark, data_dir, scratch):
+    """A table whose latest archives are in its oldest files, read with one file per batch."""
+    small = os.path.join(data_dir, "sf0.001")
+    base = table_path(small, "quote_stage")
+    archives = spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(small, "quote_archives"))
+    times = sorted(r.landed_at for r in archives.select("landed_at").collect())
+    cuts = [times[0], times[len(times) // 3], times[2 * len(times) // 3], None]
+    landing = os.path.join(scratch, "landing")
+    for low, high in reversed(list(zip(cuts, cuts[1:]))):
+        part = archives.where(F.col("landed_at") >= low)
+        part = part if high is None else part.where(F.col("landed_at") < high)
+        part.coalesce(1).write.mode("append").parquet(landing)
+    staging = StagingTable(spark, os.path.join(scratch, "stage"), base=base)
+    stream = ingest.archive_stream(spark, landing, files_per_batch=1)
+    ingest.run_ingest(stream, ingest.ArchiveIngest(staging), os.path.join(scratch, "checkpoint"))
+    got = staging.appended_with_source().orderBy("id_pregao").collect()
+    assert [(r.source_path, r.line_no) for r in got] == _expected(spark, landing, base)
+
+
 def test_a_new_checkpoint_loses_no_file(spark, data_dir, scratch):
     """Files that landed after the first query stopped are read by one with a new checkpoint."""
     small = os.path.join(data_dir, "sf0.001")
