@@ -176,14 +176,17 @@ def read_archives(index: DataFrame, id_col: str = "page_id", with_page: bool = T
                 at = row["offset"] - start
                 headers, http, payload = parse_record(data[at : at + row["length"]])
                 refers = headers.get("WARC-Refers-To")
+                # Only a revisit has to be taken at its word; what was read of a damaged page shows in its digest.
+                stated = headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(http["Content-Length"])
+                digest, size = (_digest(payload), len(payload)) if refers is None else stated
                 found.append({
                     id_col: row["id"],
                     "url": row["url"],
                     "record_type": headers["WARC-Type"],
-                    "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                    "payload_bytes": int(http["Content-Length"]),
+                    "payload_digest": digest,
+                    "payload_bytes": size,
                     "refers_to": refers and refers[1:-1].removeprefix(RECORD_ID),
-                    "page": payload.decode() if refers is None else None,
+                    "page": payload.decode(errors="replace") if refers is None else None,
                 })
             columns = [[row[name] for row in found] for name in schema.names]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)

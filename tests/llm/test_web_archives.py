@@ -8,7 +8,7 @@ import hashlib
 from collections import defaultdict
 
 from quotestar.llm.storage import open_store
-from quotestar.llm.web_archives import parse_record, read_archives, write_archives
+from quotestar.llm.web_archives import make_record, parse_record, read_archives, write_archives
 
 # Made up for the tests.
 PAGES = [
@@ -63,5 +63,21 @@ def test_chosen_records_are_read_by_their_byte_ranges(spark):
         assert headers["WARC-Type"] == "revisit" or int(http["Content-Length"]) == len(payload)
 
 
+def test_digest_and_size_are_those_of_the_page_that_was_read(spark, scratch):
+    # Made-up damage: a shortened page and one cut within a character, under the headers of the whole ones.
+    index, data = [], b""
+    for page_id, page, left in [(1, "a whole page", b"a whole"), (2, "caf\u00e9", b"caf\xc3")]:
+        record = gzip.decompress(make_record(page_id, None, left, None, "1970-01-01T00:00:00Z"))
+        stated = record.replace(base64.b32encode(hashlib.sha1(left).digest()), digest(page).encode())
+        member = gzip.compress(stated)
+        index.append((page_id, None, f"file:{scratch}/pages.warc.gz", len(data), len(member)))
+        data += member
+    with open(f"{scratch}/pages.warc.gz", "wb") as file:
+        file.write(data)
+    table = spark.createDataFrame(index, "page_id long, url string, archive string, offset long, length long")
+    found = {r.page_id: (r.payload_digest, r.payload_bytes, r.page) for r in read_archives(table).collect()}
+    assert found == {1: (digest("a whole"), 7, "a whole"), 2: (base64.b32encode(hashlib.sha1(b"caf\xc3").digest()).decode(), 4, "caf\ufffd")}
+
+
 def test_empty_table(spark):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA))).count() == 0
