@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from quotestar.llm.byte_bpe import decode_ids, encode_texts
 from quotestar.llm.exact_dedup import exact_duplicates
+from quotestar.llm.importance_resampling import resample
 from quotestar.llm.line_dedup import dedup_lines
 from quotestar.llm.main_text import extract_main_text
+from quotestar.llm.merkle import build_manifest, fold_proof, prove_records, record_digest
 from quotestar.llm.packing import pack, token_pieces
 from quotestar.llm.quality_rules import fit_quality_rules, judge_quality
+from quotestar.llm.setsketch import similar_documents
 from quotestar.llm.simhash import near_duplicates
 from quotestar.llm.token_files import read_documents, write_token_files
 from quotestar.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -94,3 +97,29 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def proved_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Check the proof of every document against the manifest's root, after line breaks were lost from half of them."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, root, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    records = docs.select("doc_id", "source", record_digest(*fields, "text").alias("leaf"), record_digest(*fields, received).alias("received"))
+    proved = prove_records(build_manifest(records, F.col("leaf"), "source", "doc_id"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    checked = proved.select(
+        "record.doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(siblings, 256).alias("proof_sha256"), fold_proof(F.col("record.received"), F.col("proof")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark texts first."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return similar_documents(_table(spark, root, "documents"), shingle_words=2)
