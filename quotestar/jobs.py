@@ -18,14 +18,14 @@ from quotestar.operators.keys import assign_ids, next_key_after
 from quotestar.operators.relational import insert_if_absent
 from quotestar.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from quotestar.operators.streaks import longest_runs
-from quotestar.plans import analytics, archive_reports, audits, deliveries, loads, quality, rebuild, star
+from quotestar.plans import analytics, archive_reports, audits, deliveries, history, loads, quality, rebuild, star
 from quotestar.plans.warehouse import Warehouse, published_reports
-from quotestar.schemas import ARCHIVE_SCHEMA, STAGE_COLUMNS
+from quotestar.schemas import STAGE_COLUMNS
 from quotestar.session import new_work_dir
 from quotestar.sinks.warehouse import StagingTable, StarCatalog
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width, manifest
-from quotestar.sources.tables import read_archives, read_runs, read_stage, read_table, table_path
+from quotestar.sources.tables import read_archives, read_runs, read_stage, table_path
 from quotestar.streaming import ingest
 
 QUARANTINE_COLUMNS = "source_path string, line_no bigint, reason string, line string"
@@ -211,6 +211,25 @@ def rolling_volatility_by_ticker(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rolling_volatility_by_ticker(fact)
 
 
+def liquidity_weighted_index(spark: SparkSession, root: str) -> DataFrame:
+    """A market index weighted by the volume that each ticker traded in the month before."""
+    fact, _ = _fact(spark, root)
+    return analytics.liquidity_weighted_index(fact)
+
+
+def historized_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the ticker dimension with its versions, and the fact with the version of each row; return the dimension."""
+    work = target or new_work_dir(spark, "historized_star")
+    fact, _ = _fact(spark, root, history.STATE)
+    days = history.ticker_days(fact)
+    days.write.mode("errorifexists").parquet(f"{work}/ticker_days")
+    days = spark.read.schema(days.schema).parquet(f"{work}/ticker_days")
+    versions = history.historized_tickers(days)
+    versions.write.mode("errorifexists").parquet(f"{work}/dim_ticker_versions")
+    history.historized_fact(star.fact_rows(read_stage(spark, root)), days).write.mode("errorifexists").parquet(f"{work}/fato_pregao")
+    return spark.read.schema(versions.schema).parquet(f"{work}/dim_ticker_versions")
+
+
 def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Advancing, declining and unchanged tickers per trade date."""
     fact, _ = _fact(spark, root)
@@ -415,7 +434,6 @@ def restate_sessions(spark: SparkSession, root: str, target: str | None = None)
     staging = StagingTable(spark, target or new_work_dir(spark, "restate_sessions"))
     keyed = assign_ids(deliveries.restated_rows(found.rows, archives), ["data_pregao", "source_path", "line_no"])
     staging.append(keyed, ["restated"], found.rejected, found.status, replace=True)
-    found.held.unpersist()
     return staging.appended_with_source().select("source_path", "line_no", *STAGE_COLUMNS)
 
 
@@ -487,7 +505,7 @@ def nightly_refresh(spark: SparkSession, root: str, run_date: dt.date | None = N
 
 
 def _landed_for_setup(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "setup_archives", ARCHIVE_SCHEMA)
+    return read_archives(spark, root, "setup_archives")
 
 
 def warehouse_setup_and_nights(
@@ -506,9 +524,16 @@ def warehouse_setup_and_nights(
     archives = _landed_for_setup(spark, root)
     store.set_up(archives, first_year, last_year)
     landed = archives.where(F.col("path").contains("/run_date=")).select("run_date").distinct()
-    for night in [run_date] if run_date else sorted(r.run_date for r in landed.collect()):
-        store.run_night(archives, night)
-    return store.nights()
+    store.run_nights(archives, [run_date] if run_date else [r.run_date for r in landed.collect()])
+    return store.nights().drop("star_commit")
+
+
+def _warehouse(spark: SparkSession, root: str, target: str | None) -> Warehouse:
+    """The warehouse in `target`; without one, a new warehouse that is set up and brought up to date first."""
+    if target is None:
+        target = new_work_dir(spark, "warehouse")
+        warehouse_setup_and_nights(spark, root, target)
+    return Warehouse(spark, target)
 
 
 def published_star_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -516,10 +541,26 @@ def published_star_reports(spark: SparkSession, root: str, target: str | None =
 
     Without a `target`, a warehouse is set up and brought up to date first.
     """
-    if target is None:
-        target = new_work_dir(spark, "warehouse")
-        warehouse_setup_and_nights(spark, root, target)
-    return published_reports(Warehouse(spark, target).star)
+    return published_reports(_warehouse(spark, root, target).star)
+
+
+def published_report_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What changed in the five headline reports from one published star to the next."""
+    return _warehouse(spark, root, target).report_changes()
+
+
+def release_blocked_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Set aside the staging rows that fail the audits and publish the star again; how many rows each table had and has."""
+    store = _warehouse(spark, root, target)
+
+    def sizes() -> dict[str, int]:
+        star_rows = {name: table.rows for name, table in store.star.current().items()}
+        return {"stage": store.staging.appended().count(), "quarantine": store.staging.set_aside().count()} | star_rows
+
+    before, last_night = sizes(), store.nights().agg(F.max("run_date")).first()[0]
+    store.set_failing_rows_aside(last_night)
+    rows = [(name, before.get(name, 0), now) for name, now in sizes().items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def staged_row_lineage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -572,6 +613,16 @@ def stream_volume_by_ticker_year(spark: SparkSession, root: str) -> DataFrame:
     return totals.select("cod_negociacao", "year", "total_volume", "quote_rows")
 
 
+def unusual_volume_alerts(spark: SparkSession, root: str, sessions: int = 20, factor: int = 10) -> DataFrame:
+    """Streamed sessions on which a ticker traded far more than it usually does.
+
+    Alerts follow from all sessions staged so far, so one that lands late corrects
+    those of later dates, and a restart changes nothing.
+    """
+    staging, _ = _stream_into(spark, root, "unusual_volume_alerts")
+    return analytics.unusual_volumes(staging.appended(), sessions, factor)
+
+
 def late_archive_alerts(spark: SparkSession, root: str, max_delay_days: int = 3) -> DataFrame:
     """Daily archives landing more than max_delay_days after their session, as a stream."""
     work = new_work_dir(spark, "late_archive_alerts")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotestar.functions.labels import bdi_label, market_type_label
 from quotestar.functions.scalar import exact_sum
-from quotestar.operators.relational import rank_within, top_k, top_n_within
+from quotestar.operators.relational import first_by_key, rank_within, top_k, top_n_within
 
 
 def _year():
@@ -340,3 +340,46 @@ def average_daily_volume_by_ticker_year(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.sum("v").cast("decimal(38,0)").alias("total_volume")
     )
     return yearly.withColumn("avg_daily_volume", F.col("total_volume").cast("double") / F.col("sessions").cast("double"))
+
+
+def liquidity_weighted_index(fact: DataFrame, start: float = 1000.0, market: int = 10) -> DataFrame:
+    """An index over all tickers of a market (the cash market), weighted by the volume of the month before.
+
+    A ticker counts on a date if it traded in the month before and both its last
+    price and the one of its nearest earlier quote are above 0. Only the first
+    loaded quote of a ticker and date counts, so sessions loaded again change
+    nothing. A date without members keeps the value of the date before.
+    """
+    quotes = first_by_key(
+        fact.where((F.col("tipo_mercado") == market) & F.col("data_pregao").isNotNull()),
+        ["cod_negociacao", "data_pregao"], ["preco_ultimo_negocio", "volume_total_negociado"], "id_pregao",
+    )
+    ticker = Window.partitionBy("cod_negociacao")
+    month = F.year("data_pregao") * 12 + F.month("data_pregao")
+    weight = F.sum("volume_total_negociado").over(ticker.orderBy(month).rangeBetween(-1, -1)).cast("double")
+    price = F.col("preco_ultimo_negocio").cast("double")
+    priced = quotes.select("data_pregao", weight.alias("weight"), price.alias("price"), F.lag(price).over(ticker.orderBy("data_pregao")).alias("before"))
+    member = (F.col("weight") > 0) & (F.col("price") > 0) & (F.col("before") > 0)
+    gain = F.sum(F.when(member, F.col("weight") * (F.col("price") / F.col("before") - 1)))
+    daily = priced.groupBy("data_pregao").agg(
+        F.count_if(member).alias("members"), (gain / F.sum(F.when(member, F.col("weight")))).alias("index_return")
+    )
+    so_far = Window.orderBy("data_pregao").rowsBetween(Window.unboundedPreceding, 0)  # a row for each trade date
+    value = start * F.product(F.coalesce(F.col("index_return"), F.lit(0.0)) + 1).over(so_far)
+    return daily.select("data_pregao", "members", "index_return", value.alias("index_value"))
+
+
+def unusual_volumes(rows: DataFrame, sessions: int = 20, factor: int = 10) -> DataFrame:
+    """A ticker's dates with more than `factor` times the mean volume of its `sessions` nearest earlier dates.
+
+    Only the first loaded row of a ticker and date counts. There is no alert
+    before a ticker has that many earlier dates.
+    """
+    dated = rows.where(F.col("cod_negociacao").isNotNull() & F.col("data_pregao").isNotNull())
+    days = first_by_key(dated, ["cod_negociacao", "data_pregao"], ["volume_total_negociado"], "id_pregao")
+    earlier = Window.partitionBy("cod_negociacao").orderBy("data_pregao").rowsBetween(-sessions, -1)
+    volume = F.col("volume_total_negociado").cast("decimal(28,0)")
+    summed = days.withColumns({"total": F.sum(volume).over(earlier), "n": F.count(F.lit(1)).over(earlier)})
+    unusual = summed.where((F.col("n") == sessions) & (volume * sessions > F.col("total") * factor))
+    mean = F.col("total").cast("double") / sessions
+    return unusual.select("cod_negociacao", "data_pregao", "volume_total_negociado", mean.alias("mean_volume"))

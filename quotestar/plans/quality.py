@@ -90,22 +90,19 @@ def missing_trade_days(stage: DataFrame) -> DataFrame:
     return missing.select("data_pregao", F.date_format("data_pregao", "EEEE").alias("weekday"))
 
 
+def _outside(price: str) -> Column:
+    """Whether a price lies outside the day's range; not checked unless all three prices are there."""
+    low, high = F.col("preco_minimo"), F.col("preco_maximo")
+    return low.isNotNull() & high.isNotNull() & ((F.col(price) < low) | (F.col(price) > high))
+
+
 def price_checks() -> tuple:
     """(check name, condition) for every price contradiction."""
     return (
         ("max_below_min", F.col("preco_maximo") < F.col("preco_minimo")),
-        (
-            "open_outside",
-            (F.col("preco_abertura") < F.col("preco_minimo")) | (F.col("preco_abertura") > F.col("preco_maximo")),
-        ),
-        (
-            "average_outside",
-            (F.col("preco_medio") < F.col("preco_minimo")) | (F.col("preco_medio") > F.col("preco_maximo")),
-        ),
-        (
-            "last_outside",
-            (F.col("preco_ultimo_negocio") < F.col("preco_minimo")) | (F.col("preco_ultimo_negocio") > F.col("preco_maximo")),
-        ),
+        ("open_outside", _outside("preco_abertura")),
+        ("average_outside", _outside("preco_medio")),
+        ("last_outside", _outside("preco_ultimo_negocio")),
         (
             "crossed_offers",
             (F.col("preco_melhor_oferta_compra") > 0)

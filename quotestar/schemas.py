@@ -176,3 +176,15 @@ CALENDAR_SCHEMA = T.StructType(
         T.StructField("day", T.IntegerType(), True),
     ]
 )
+
+_code_fields = lambda key, text: [T.StructField(key, T.LongType(), True), T.StructField(text, T.StringType(), True)]
+
+# The star tables as they are stored; the fact also has the trade year that its files are partitioned by.
+STAR_SCHEMAS: dict[str, T.StructType] = {
+    "dim_calendar": CALENDAR_SCHEMA,
+    "dim_tipo_mercado": T.StructType(_code_fields("tipo_mercado", "desc_tipo_mercado")),
+    "dim_cod_bdi": T.StructType(_code_fields("cod_bdi", "desc_cod_bdi")),
+    "dim_empresas": T.StructType([STAGE_SCHEMA[name] for name in ("cod_negociacao", "nome_empresa")]),
+    "dim_papeis": T.StructType([STAGE_SCHEMA[name] for name in ("especificacao_papel", "num_distribuicao_papel", "cod_isin")]),
+    "fato_pregao": T.StructType([*[STAGE_SCHEMA[name] for name in FACT_COLUMNS], T.StructField("trade_year", T.IntegerType(), True)]),
+}

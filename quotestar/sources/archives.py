@@ -144,11 +144,12 @@ def read_archives(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> Data
     row has a NULL line_no, and says is_zip, has_member (exact case) and
     is_whole (the member can be read to its end; others give no lines).
 
-    Lines are dealt to tasks in blocks, so the lines of a large archive do not
-    all stay in the task that unzipped it.
+    Lines are dealt to tasks in blocks, numbered in `block`, so the lines of a
+    large archive do not all stay in the task that unzipped it.
     """
     raw = archives.select("path", "content").mapInArrow(_read_batches, READ_SCHEMA)
-    dealt = raw.repartition("source_path", F.floor(F.col("line_no") / F.lit(BLOCK_LINES)))
+    blocked = raw.withColumn("block", F.floor(F.col("line_no") / F.lit(BLOCK_LINES)))
+    dealt = blocked.repartition("source_path", "block")
     return dealt.withColumn("raw", F.decode("raw", encoding)).withColumnRenamed("raw", "line")
 
 

@@ -57,13 +57,12 @@ def rejection_reason(layout: Sequence[Field] = RECORD_LAYOUT, line: str = "line"
     yyyyMMdd day). The numeric check is a single regular expression over
     the line, so no field is cut just to be checked.
     """
-    date_field = next(f for f in layout if f.kind == "date")
     text = F.col(line)
     return (
         F.when(~text.startswith(RECORD_TYPE_QUOTE), F.lit("record_type"))
         .when(F.length(text) < RECORD_LENGTH, F.lit("short"))
         .when(~text.rlike(numeric_pattern(layout)), F.lit("numeric"))
-        .when(parse_trade_date(F.substring(text, date_field.start, date_field.width)).isNull(), F.lit("date"))
+        .when(trade_date(line).isNull(), F.lit("date"))
     )
 
 
@@ -86,14 +85,21 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", rejection_reason())
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """Valid classified lines as staging rows with source_path and line_no; id_pregao NULL."""
+def trade_date(line: str) -> Column:
+    """The trade date of a record line, NULL if it is no real day."""
+    field = next(f for f in RECORD_LAYOUT if f.kind == "date")
+    return parse_trade_date(F.substring(line, field.start, field.width))
+
+
+def typed_rows(classified: DataFrame, key: Column | None = None, *others: str) -> DataFrame:
+    """Valid classified lines as staging rows with source_path, line_no and `others`; id_pregao is `key` or NULL."""
     valid = classified.where(F.col("reason").isNull())
     cols = {f.name: _typed(f).alias(f.name) for f in RECORD_LAYOUT}
     return valid.select(
         "source_path",
         "line_no",
-        F.lit(None).cast("long").alias("id_pregao"),
+        *others,
+        (F.lit(None) if key is None else key).cast("long").alias("id_pregao"),
         *[cols[c] for c in PARSED_COLUMNS if c in cols],
     )
 

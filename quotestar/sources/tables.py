@@ -8,6 +8,7 @@ changing results further down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotestar.schemas import ARCHIVE_SCHEMA, LOAD_RUNS_SCHEMA, STAGE_SCHEMA
@@ -38,9 +39,14 @@ def read_stage(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_stage")
 
 
-def read_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The landed archives: one row per landed file with its bytes."""
-    return read_table(spark, root, "quote_archives")
+def read_archives(spark: SparkSession, root: str, name: str = "quote_archives") -> DataFrame:
+    """The landed archives: one row per landed file with its bytes.
+
+    `stored_in` names the file of the table that holds a row. Together with the
+    path it makes a catalogue that costs no bytes of content to read, and a
+    filter on it keeps a scan from opening other files.
+    """
+    return read_table(spark, root, name, ARCHIVE_SCHEMA).withColumn("stored_in", F.col("_metadata.file_path"))
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:

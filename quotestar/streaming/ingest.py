@@ -159,7 +159,6 @@ class ArchiveIngest:
         kept = found.rows.join(picked, ["source_path", "data_pregao"])
         keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], self.staging.max_id())
         self.staging.append(keyed, [unit], found.rejected, found.status)
-        found.held.unpersist()
 
 
 def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:

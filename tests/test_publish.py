@@ -66,6 +66,16 @@ def test_rebuild_counts_agree_with_the_key_audits(spark, data_dir, scratch):
 
 def test_one_pass_over_staging_serves_codes_and_counts(spark):
     stage = golden_stage(spark)
-    summary = audits.stage_summary(stage, dt.date(2018, 1, 1), dt.date(2018, 12, 31))
-    assert sorted(summary.tipo_mercado) == sorted({r.tipo_mercado for r in stage.collect()})
-    assert summary.bad_dates == stage.where("data_pregao > '2018-12-31'").count()
+    end = dt.date(2018, 12, 31)
+    audit = audits.audit_nights(stage.withColumn("night", F.lit(0)), [end], dt.date(2018, 1, 1))
+    assert sorted(audit.codes["tipo_mercado"]) == sorted({r.tipo_mercado for r in stage.collect()})
+    assert sum(rows for _, _, rows in audit.ahead) == stage.where("data_pregao > '2018-12-31'").count()
+    assert audit.violations(0)["fato_pregao"] == audits.foreign_key_violations(stage, dt.date(2018, 1, 1), end).count()
+
+
+def test_repeated_and_missing_keys_are_found_in_bitmaps(spark):
+    stage = golden_stage(spark)
+    assert audits.different_keys(stage, 1) == stage.count()
+    again = stage.unionByName(stage.where("id_pregao <= 2")).unionByName(stage.limit(1).withColumn("id_pregao", F.lit(None).cast("long")))
+    audit = audits.audit_nights(again.withColumn("night", F.lit(0)), [dt.date(2030, 1, 1)], dt.date(2000, 1, 1))
+    assert audit.violations(0)["fato_pregao"] == 3

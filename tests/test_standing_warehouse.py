@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from quotestar import jobs
 from quotestar.__main__ import main
-from quotestar.plans import loads
+from quotestar.plans import loads, rebuild
 from quotestar.plans.warehouse import Warehouse, published_reports
-from quotestar.schemas import ARCHIVE_SCHEMA, PARSED_COLUMNS
+from quotestar.schemas import PARSED_COLUMNS, STAR_TABLES
+from quotestar.sinks.warehouse import StarCatalog
 from quotestar.sources import archives as zips
 from quotestar.sources import fixed_width
-from quotestar.sources.tables import read_table
+from quotestar.sources.tables import read_archives
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def root(data_dir):
 
 @pytest.fixture(scope="module")
 def archives(spark, root):
-    return read_table(spark, root, "setup_archives", ARCHIVE_SCHEMA)
+    return read_archives(spark, root, "setup_archives")
 
 
 def test_nights_build_on_each_other(spark, root, archives, scratch):
@@ -34,7 +35,7 @@ def test_nights_build_on_each_other(spark, root, archives, scratch):
     store.set_up(archives, 2022, 2023)
     set_up = store.staging.appended().count()
     first, second, last = dt.date(2024, 1, 3), dt.date(2024, 1, 4), dt.date(2024, 1, 17)
-    store.run_night(archives, first)
+    store.run_nights(archives, [first])
     # The second night is a new call, as a scheduler makes it, and running it again changes nothing.
     for _ in range(2):
         nights = jobs.warehouse_setup_and_nights(spark, root, scratch, second, 2022, 2023).orderBy("run_date").collect()
@@ -76,3 +77,52 @@ def test_command_line_continues_a_warehouse(root, scratch, capsys):
     assert shown.count("2024-01-03") == 2 and shown.count("2024-01-05") == 1
     with pytest.raises(SystemExit):
         main(["busiest_days", root, "--run-date", "2024-01-03"])
+
+
+def test_several_nights_at_once_are_the_same_as_one_by_one_and_as_a_full_rebuild(spark, root, archives, scratch):
+    nights = [dt.date(2024, 1, day) for day in (3, 4, 12, 13)]  # the third brings a row that fails an audit
+    at_once, singly = Warehouse(spark, f"{scratch}/at_once"), Warehouse(spark, f"{scratch}/singly")
+    tables = lambda read: {name: sorted(map(str, read(name).collect())) for name in STAR_TABLES}
+    for store in (at_once, singly):
+        store.set_up(archives, 2023, 2023)
+    at_once.run_nights(archives, nights)
+    for night in nights:
+        singly.run_nights(archives, [night])
+        if night == nights[1]:
+            whole = StarCatalog(spark, f"{scratch}/whole")
+            rebuild.rebuild_star(spark, singly.staging.appended(), whole, night)
+            assert tables(singly.star.table) == tables(whole.table)
+    logs = [store.nights().drop("star_commit").orderBy("run_date").collect() for store in (at_once, singly)]
+    assert logs[0] == logs[1] and [night.published for night in logs[0]] == [True, True, False, False]
+    assert tables(at_once.star.table) == tables(singly.star.table)
+    # What changed from night to night leads from nothing to the reports as last published.
+    for store in (at_once, singly):
+        held = {}
+        for row in store.report_changes().orderBy("run_date").collect():
+            held[row.report, row.ano_formatado, row.item] = row.new_value
+            assert (row.old_value is None) == (row.change == "entered") and (row.new_value is None) == (row.change == "left")
+        published = {(r.report, r.ano_formatado, r.item): r.value for r in published_reports(store.star).collect()}
+        assert {key: value for key, value in held.items() if value is not None} == published
+    # Setting the failing row aside frees the star; a second time there is nothing to move.
+    for moved in (1, 0):
+        sizes = {r.table_name: r for r in jobs.release_blocked_star(spark, root, singly.staging.path.removesuffix("/stage")).collect()}
+        assert sizes["quarantine"].rows_after - sizes["quarantine"].rows_before == moved
+        assert sizes["stage"].rows_before - sizes["stage"].rows_after == moved
+        assert sizes["fato_pregao"].rows_after == sizes["stage"].rows_after
+    before = singly.staging.appended().count()
+    singly.run_nights(archives, [dt.date(2024, 1, 14)])
+    last = singly.nights().orderBy(F.desc("run_date")).first()
+    assert last.published and last.stage_rows == before == last.published_fact_rows
+
+
+def test_a_load_opens_only_the_files_of_its_own_archives(spark, archives, scratch):
+    parts = f"{scratch}/landed.parquet"
+    archives.drop("stored_in").repartitionByRange(8, "run_date").write.parquet(parts)
+    stored = read_archives(spark, scratch, "landed")
+    night = dt.date(2024, 1, 17)
+    own = stored.where(F.col("run_date") == night).drop("content").collect()
+    scan = loads.only_archives(stored, own)
+    assert {row.path for row in scan.collect()} == {row.path for row in own}
+    read = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert read.metrics().apply("numFiles").value() < len(stored.inputFiles())
+    assert "run_date" in read.metadata().apply("PushedFilters")
