@@ -9,6 +9,11 @@ Long lines are first cut at the ends of sentences, so that a passage is found
 however its text is dealt over lines. A text shorter than a window is a window
 of its own, so a copy of a short document is removed too.
 
+Most windows occur once. A first count of their short hashes gives a bitmap of
+those that may occur more often, which every task holds; only these windows are
+then compared by their full hashes. A bitmap that is small for its input lets more
+of them through and changes nothing else.
+
 A removed line always has an earlier copy, so no line's text is lost
 altogether. All work is done by DataFrame functions.
 """
@@ -21,6 +26,8 @@ from pyspark.sql import functions as F
 from quotestar.llm.storage import shared_copy
 
 WINDOW = 3
+# 16 MB, whatever the input.
+BITMAP_BITS = 1 << 27
 # A part of a long line: 50 to 100 characters up to the end of a sentence, else up to a space, else as many as there are.
 # The line break before it does not count, so a line is cut alike wherever it stands.
 PART = (
@@ -63,6 +70,27 @@ def _joined(runs: Column) -> Column:
     return F.array_join(F.filter(F.transform(runs, text), lambda t: t != ""), "\n")
 
 
+def _bitmap(hashes: DataFrame) -> DataFrame:
+    """A bitmap, in pieces (bucket, bits), of the values of `short` that occur more than once."""
+    repeated = hashes.groupBy("short").agg(F.count("*").alias("n")).where("n > 1")
+    bit = _bit(F.col("short"))
+    return repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+
+
+def _bit(short: Column) -> Column:
+    return F.pmod(short, F.lit(BITMAP_BITS)) + 1  # bitmaps count from 1
+
+
+def _in_bitmap(windows: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The rows of `windows` whose bit is set."""
+    at = F.bitmap_bit_position(_bit(F.col("window.short")))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = windows.join(F.broadcast(bitmap), F.bitmap_bucket_number(_bit(F.col("window.short"))) == F.col("bucket"))
+    return met.where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(windows.columns)
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return each document without the passages that occur earlier.
 
@@ -79,8 +107,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     trimmed = F.transform("lines", lambda line: F.trim(line, F.lit(SPACE)))
     lined = held.select("id", "row_no", trimmed.alias("lines")).where(F.exists("lines", lambda line: line != ""))
     places = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0)))
-    hashed = F.transform(places, lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i + 1, WINDOW), "\n"))))
-    windows = lined.select(F.struct(F.col("id").isNull(), "id", "row_no").alias("row"), F.posexplode(hashed).alias("place", "window"))
+    held_lines = lambda i: F.slice("lines", i + 1, WINDOW)
+    short = F.transform(places, lambda i: F.xxhash64(held_lines(i)))
+    bitmap = shared_copy(_bitmap(lined.select(F.explode(short).alias("short"))), "line_dedup_bitmap")
+    # Together 128 bits, so different passages do not meet.
+    hashed = F.transform(places, lambda i: F.struct(F.xxhash64(held_lines(i)).alias("short"), F.xxhash64(F.lit("more"), held_lines(i)).alias("more")))
+    row = F.struct(F.col("id").isNull(), "id", "row_no").alias("row")
+    windows = _in_bitmap(lined.select(row, F.posexplode(hashed).alias("place", "window")), bitmap)
     at = F.struct("row", "place")
     # Counted before the shuffle, so a window in a third of all documents is a row per task.
     repeated = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
