@@ -28,6 +28,8 @@ from quotestar.llm.storage import shared_copy
 WINDOW = 3
 # 16 MB, whatever the input.
 BITMAP_BITS = 1 << 27
+# Tasks hold a bitmap of rows of up to 64 MB, in pieces of 4 KB; with more, all texts are shuffled.
+MOST_PIECES = 16_384
 # A part of a long line: 50 to 100 characters up to the end of a sentence, else up to a space, else as many as there are.
 # The line break before it does not count, so a line is cut alike wherever it stands.
 PART = (
@@ -70,25 +72,35 @@ def _joined(runs: Column) -> Column:
     return F.array_join(F.filter(F.transform(runs, text), lambda t: t != ""), "\n")
 
 
-def _bitmap(hashes: DataFrame) -> DataFrame:
-    """A bitmap, in pieces (bucket, bits), of the values of `short` that occur more than once."""
-    repeated = hashes.groupBy("short").agg(F.count("*").alias("n")).where("n > 1")
-    bit = _bit(F.col("short"))
-    return repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+def _bitmap(values: DataFrame, position: Column) -> DataFrame:
+    """A bitmap, in pieces (bucket, bits), of the positions of all values; positions count from 1."""
+    return values.groupBy(F.bitmap_bucket_number(position).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")
     )
 
 
-def _bit(short: Column) -> Column:
-    return F.pmod(short, F.lit(BITMAP_BITS)) + 1  # bitmaps count from 1
+def _marked(rows: DataFrame, bitmap: DataFrame, position: Column) -> DataFrame:
+    """`rows` with `marked`: whether the bitmap has their position. Every task holds the bitmap."""
+    at = F.bitmap_bit_position(position)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    met = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(position) == F.col("bucket"), "left")
+    return met.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("marked"))
 
 
-def _in_bitmap(windows: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """The rows of `windows` whose bit is set."""
-    at = F.bitmap_bit_position(_bit(F.col("window.short")))
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    met = windows.join(F.broadcast(bitmap), F.bitmap_bucket_number(_bit(F.col("window.short"))) == F.col("bucket"))
-    return met.where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(windows.columns)
+def _with_spans(held: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents with the begins and ends of their repeated passages, if they have any.
+
+    A bit for each document says which ones these are, so the texts of all
+    others stay where they are.
+    """
+    row = F.col("row_no") + 1
+    bitmap = shared_copy(_bitmap(spans, row), "line_dedup_rows")
+    if bitmap.count() > MOST_PIECES:
+        return held.join(spans, "row_no", "left")
+    routed = _marked(held, bitmap, row)
+    others = routed.where("not marked").drop("marked")
+    return routed.where("marked").drop("marked").join(spans, "row_no").unionByName(others, allowMissingColumns=True)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,11 +121,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     places = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0)))
     held_lines = lambda i: F.slice("lines", i + 1, WINDOW)
     short = F.transform(places, lambda i: F.xxhash64(held_lines(i)))
-    bitmap = shared_copy(_bitmap(lined.select(F.explode(short).alias("short"))), "line_dedup_bitmap")
+    counts = lined.select(F.explode(short).alias("short")).groupBy("short").agg(F.count("*").alias("n"))
+    bit = lambda value: F.pmod(value, F.lit(BITMAP_BITS)) + 1
+    bitmap = shared_copy(_bitmap(counts.where("n > 1"), bit(F.col("short"))), "line_dedup_windows")
     # Together 128 bits, so different passages do not meet.
     hashed = F.transform(places, lambda i: F.struct(F.xxhash64(held_lines(i)).alias("short"), F.xxhash64(F.lit("more"), held_lines(i)).alias("more")))
     row = F.struct(F.col("id").isNull(), "id", "row_no").alias("row")
-    windows = _in_bitmap(lined.select(row, F.posexplode(hashed).alias("place", "window")), bitmap)
+    every = lined.select(row, F.posexplode(hashed).alias("place", "window"))
+    windows = _marked(every, bitmap, bit(F.col("window.short"))).where("marked").drop("marked")
     at = F.struct("row", "place")
     # Counted before the shuffle, so a window in a third of all documents is a row per task.
     repeated = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -122,9 +137,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     firsts = repeated.select("window", F.col("first.row.row_no").alias("first_row"), F.col("first.place").alias("first_place"))
     later = found.join(firsts, "window").where("row_no != first_row or place != first_place")
     starts = later.groupBy("row_no").agg(F.sort_array(F.collect_list("place")).alias("starts"))
-    # Written first, as its size then decides whether all texts must be shuffled to meet it.
     spans = shared_copy(starts.select("row_no", *_spans(F.col("starts"))), "line_dedup_spans")
-    left = held.join(spans, "row_no", "left")
+    left = _with_spans(held, spans)
     runs = F.when(F.col("begins").isNull(), F.array("lines")).otherwise(_without_spans(F.col("lines"), F.col("begins"), F.col("ends")))
     return left.withColumn("runs", runs).select(
         F.col("id").alias(id_col),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from odd_documents import SCHEMA, odd_documents, odd_rows
 
+from quotestar.llm import line_dedup
 from quotestar.llm.line_dedup import dedup_lines
 
 
@@ -42,7 +44,9 @@ def plain(rows: list[tuple]) -> list[tuple]:
     return out
 
 
-def test_odd_documents(spark):
+@pytest.mark.parametrize("most_pieces", [16_384, 0])
+def test_odd_documents(spark, monkeypatch, most_pieces):
+    monkeypatch.setattr(line_dedup, "MOST_PIECES", most_pieces)
     rows = sorted(((i, t) for i, t, *_ in odd_rows()), key=lambda r: (r[0] is None, r[0] or 0))
     found = dedup_lines(odd_documents(spark, lang="n_lines", source="row_no")).collect()
     # Two rows share id 13, and either may come first.
