@@ -168,15 +168,17 @@ def fit_quality_rules(
     """Learn from at most `sample_rows` labelled documents, chosen by a hash of their id.
 
     `labels` has the id column and quality (1 good, 0 bad); rows with a null in
-    either are left out. Documents that fail the base rules are not learned
+    either are left out, and an id that is labelled both ways is bad. Documents that fail the base rules are not learned
     from. Without labels of both kinds there are no rules.
     """
-    usable = labels.select(F.col(id_col).alias("id"), (F.col("quality") == 0).alias("bad")).dropna().dropDuplicates(["id"])
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    usable = labels.select(F.col(id_col).alias("id"), (F.col("quality") == 0).alias("bad")).dropna()
+    sample = usable.groupBy("id").agg(F.max("bad").alias("bad")).withColumn("place", F.xxhash64("id"))
+    sample = sample.orderBy("place", "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    counted = with_counts(texts, keep=("bad",)).where(f"not ({BASE_FAILED})")
-    rows = counted.select("bad", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]).collect()
-    table = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
+    counted = with_counts(texts, keep=("place", "bad")).where(f"not ({BASE_FAILED})")
+    rows = counted.select("place", "bad", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]).collect()
+    # Learning depends on the order of the documents, so they take one that does not depend on files or tasks.
+    table = np.array([row[1:] for row in sorted(rows, key=tuple)], float).reshape(-1, len(FEATURES) + 1)
     return learn_rules(dict(zip(FEATURES, table[:, 1:].T)), table[:, 0] == 1)
 
 

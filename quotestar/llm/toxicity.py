@@ -193,23 +193,28 @@ def fit_toxicity(
     """Train on at most `sample_rows` labelled texts that are not `held_out`, chosen by a hash of their id.
 
     `labels` has the id column and toxic (0 or 1); rows with a null in either
-    are left out. Without any label, or with one class only, the scores mean
+    are left out; an id that is labelled both ways is toxic. Without any label, or with one class only, the scores mean
     nothing, but they are defined.
     """
     usable = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("boolean").alias("toxic")).where(
         F.col("id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("id"))
     )
-    sample = usable.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    sample = usable.groupBy("id").agg(F.max("toxic").alias("toxic")).withColumn("place", F.xxhash64("id"))
+    sample = sample.orderBy("place", "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def hashed(found: list[str | None]) -> list[pa.Array]:
         return [pa.array([word_buckets(text).astype(np.int32) for text in found], pa.list_(pa.int32()))]
 
     # Hashed words take a fraction of the driver's memory that texts would.
-    rows = map_texts(texts.join(F.broadcast(sample), "id"), "text", "buckets array<int>", hashed, ["toxic"]).toArrow()
+    rows = map_texts(texts.join(F.broadcast(sample), "id"), "text", "buckets array<int>", hashed, ["toxic", "place"]).toArrow()
     buckets, toxic = rows["buckets"].combine_chunks(), rows["toxic"].to_numpy().astype(bool)
     words, bounds = buckets.values.to_numpy(), buckets.offsets.to_numpy()
-    return train([words[a:b] for a, b in zip(bounds, bounds[1:])], toxic)
+    found = [words[a:b] for a, b in zip(bounds, bounds[1:])]
+    # Training depends on the order of its texts, so they take one that does not depend on files or tasks.
+    places = rows["place"].to_pylist()
+    order = sorted(range(len(found)), key=lambda i: (places[i], found[i].tobytes()))
+    return train([found[i] for i in order], toxic[order])
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:

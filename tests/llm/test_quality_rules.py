@@ -11,6 +11,7 @@ import pytest
 from odd_documents import SCHEMA, odd_documents, odd_rows, prose
 
 from quotestar.llm.quality_rules import (
+    BASE_FAILED,
     COUNTS, Condition, drop_low_quality, fit_quality_rules, judge_quality, learn_rules, rules_expression, text_counts,
 )
 
@@ -63,6 +64,25 @@ def test_learned_rules_judge_documents(spark):
     assert drop_low_quality(docs, rules).count() == sum(kept.values())
 
 
+def test_the_order_of_rows_changes_nothing(spark):
+    # Every seventh document is bad and half of the others come close to it.
+    rows = [(i, prose(i, 60) + " $" * (i % 7 == 0) * (20 + i % 9) + " $" * (i % 2) * (i % 23), i % 7 != 0) for i in range(300)]
+    rules = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame([row[:2] for row in order], "doc_id long, text string").repartition(1 + len(rules) * 4)
+        labels = spark.createDataFrame([(i, int(good)) for i, _, good in order], "doc_id long, quality int")
+        rules.append(fit_quality_rules(docs, labels))
+    assert rules[0] == rules[1] != []
+
+
+@pytest.mark.parametrize(
+    "words, repeated, failed", [(19, 0, True), (20, 0, False), (100, 30, False), (100, 31, True)]
+)
+def test_base_rules_at_their_limits(spark, words, repeated, failed):
+    counts = spark.createDataFrame([(words, repeated)], "n_words long, n_repeat_words long")
+    assert counts.selectExpr(BASE_FAILED).first()[0] == failed
+
+
 def test_odd_documents_are_each_judged(spark):
     docs = odd_documents(spark, lang="n_words", source="document")
     rules = [(Condition("chars_per_word", True, 1e9),)]

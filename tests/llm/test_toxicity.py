@@ -58,3 +58,13 @@ def test_scores_are_defined_without_labels_and_for_odd_documents(spark):
         assert len(rows) == len(odd_rows()) and all(0 <= r.score <= 1 for r in rows)
         assert drop_toxic(docs, model).columns == docs.columns
     assert score_toxicity(spark.createDataFrame([], SCHEMA), nothing).count() == 0
+
+
+def test_the_order_of_rows_changes_nothing(spark):
+    rows = labelled_rows(150)
+    found = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame([row[:2] for row in order], "doc_id long, text string").repartition(1 + len(found) * 4)
+        labels = spark.createDataFrame([(i, toxic) for i, _, toxic in order], "doc_id long, toxic int")
+        found.append({r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()})
+    assert found[0] == found[1]
