@@ -2,21 +2,24 @@
 
 Archives are read as a file stream (each new file of archive rows is new
 input; the stream's checkpoint remembers which files were consumed). Every
-micro-batch goes through `foreachBatch`:
+micro-batch goes through `foreachBatch`, which unzips and checks its archives (in
+parallel, like a batch load) and keeps their lines as a backlog. The backlog is
+then settled:
 
-1. unzip and parse its archives (in parallel, like a batch load),
-2. keep a record only if no earlier-landed archive of the same segment
+1. keep a record only if no earlier-landed archive of the same segment
    folder delivered that trade date and the base staging table has no row
    on it (a re-landed Friday file, a late redelivery and the December
    sessions of a later yearly file all add nothing),
-3. number the kept rows after the greatest key so far, in order of
+2. number the kept rows after the greatest key so far, in order of
    landing time, path and line,
-4. append them to the staging table as one committed batch, and fold the
+3. append them to the staging table as one committed batch, and fold the
    batch into running totals.
 
-All that has landed when a query drains a table is one micro-batch, so neither
-the number nor the order of the table's files decides which archive comes
-first. A query that keeps running takes archives as they arrive.
+A query that drains a table settles once, when all that has landed is in the
+backlog. Neither the number nor the order of the table's files then decides which
+archive comes first, and a drain that stops halfway has lost one micro-batch. A
+query that keeps running settles after each micro-batch, so archives count in the
+order in which it takes them.
 
 Each step is keyed by the checkpoint's own id and the micro-batch number, and
 skipped when already committed, so a restart that replays the last micro-batch
@@ -38,9 +41,9 @@ from pyspark.sql import types as T
 from quotestar.functions.scalar import exact_sum, segment_folder
 from quotestar.operators.keys import assign_ids
 from quotestar.plans import archive_reports
-from quotestar.plans.loads import parse_archives
+from quotestar.plans.loads import ParsedArchives, parse_archives
 from quotestar.schemas import ARCHIVE_SCHEMA
-from quotestar.sinks.warehouse import StagingTable, path_exists
+from quotestar.sinks.warehouse import StagingTable, path_exists, small_table
 
 TOTALS_LOG_SCHEMA = T.StructType(
     [
@@ -50,8 +53,10 @@ TOTALS_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Where the lines of each micro-batch are.
+BACKLOG_SCHEMA = T.StructType([T.StructField("unit", T.StringType(), False), T.StructField("folder", T.StringType(), False)])
 
-# Files of archive rows that one micro-batch of a query that keeps running takes.
+# Files of archive rows that one micro-batch takes.
 FILES_PER_BATCH = 100
 
 
@@ -127,10 +132,10 @@ def ticker_year_rows(rows: DataFrame) -> DataFrame:
 
 
 class ArchiveIngest:
-    """The foreachBatch body: parse, keep first deliveries, key, append, total.
+    """What happens to a stream's micro-batches: parse, then keep first deliveries, key, append and total.
 
-    `totals` are kept up to date with what each batch appends, after its rows
-    went through the function beside them.
+    `totals` are kept up to date with what is appended, after its rows went
+    through the function beside them.
     """
 
     def __init__(self, staging: StagingTable, totals: Sequence[tuple[RunningTotals, Callable[[DataFrame], DataFrame]]] = ()):
@@ -138,14 +143,49 @@ class ArchiveIngest:
         self.totals = totals
 
     def handle(self, batch: DataFrame, unit: str) -> None:
-        if not self.staging.has_unit(unit):
-            self._append(batch, unit)
-        for table, prepare in self.totals:
-            table.merge(prepare(self.staging.appended_with_source(unit)), unit)
-
-    def _append(self, batch: DataFrame, unit: str) -> None:
-        found = parse_archives(batch)
-        landed = batch.select(F.col("path").alias("source_path"), "landed_at")
+        """Take a micro-batch and settle it at once."""
+        self.take(batch, unit)
+        self.settle(unit)
+
+    @property
+    def backlog_path(self) -> str:
+        return f"{self.staging.path}/backlog"
+
+    def _backlog(self) -> dict[str, str]:
+        """The folder of each micro-batch taken so far."""
+        log = f"{self.backlog_path}/_log"
+        if not path_exists(self.staging.spark, log):
+            return {}
+        return dict(map(tuple, self.staging.spark.read.schema(BACKLOG_SCHEMA).parquet(log).collect()))
+
+    def take(self, batch: DataFrame, unit: str) -> None:
+        """Unzip and check the archives of a micro-batch, and keep their lines until they are settled."""
+        if unit in self._backlog() or self.staging.has_unit(unit):
+            return
+        folder = f"{self.backlog_path}/{uuid.uuid4().hex}"
+        parse_archives(batch, f"{folder}/lines")
+        batch.select(F.col("path").alias("source_path"), "landed_at").write.parquet(f"{folder}/landed")
+        small_table(self.staging.spark, [(unit, folder)], BACKLOG_SCHEMA).write.mode("append").parquet(f"{self.backlog_path}/_log")
+
+    def settle(self, stream: str) -> None:
+        """Append what the backlog of a stream, or of one of its micro-batches, adds to the staging table."""
+        committed = {row.unit for row in self.staging.commits()}
+        waiting = {
+            unit: folder
+            for unit, folder in self._backlog().items()
+            if unit not in committed and (unit == stream or unit.startswith(f"{stream} batch "))
+        }
+        if waiting:
+            read = lambda part: self.staging.spark.read.parquet(*[f"{folder}/{part}" for folder in waiting.values()])
+            self._append(ParsedArchives(read("lines")), read("landed"), sorted(waiting))
+        commits = self.staging.commits()
+        if commits:  # a stop may have come between the latest commit and its totals
+            latest = max(commits, key=lambda row: row.seq).batch
+            unit = min(row.unit for row in commits if row.batch == latest)
+            for table, prepare in self.totals:
+                table.merge(prepare(self.staging.appended_with_source(unit)), unit)
+
+    def _append(self, found: ParsedArchives, landed: DataFrame, units: Sequence[str]) -> None:
         segment = segment_folder("source_path").alias("segment")
         # A row for each archive and session from here on, as tasks count before they shuffle.
         sessions = found.rows.select("source_path", segment, "data_pregao").distinct().join(landed, "source_path")
@@ -153,12 +193,12 @@ class ArchiveIngest:
         seen = self.staging.sessions().select(segment, "data_pregao").distinct()
         new = first.join(seen, ["segment", "data_pregao"], "left_anti")
         if self.staging.base is not None:
-            base = batch.sparkSession.read.parquet(self.staging.base).select("data_pregao").distinct()
+            base = self.staging.spark.read.parquet(self.staging.base).select("data_pregao").distinct()
             new = new.join(base, "data_pregao", "left_anti")
         picked = new.select("data_pregao", "first.source_path", "first.landed_at")
         kept = found.rows.join(picked, ["source_path", "data_pregao"])
         keyed = assign_ids(kept, ["landed_at", "source_path", "line_no"], self.staging.max_id())
-        self.staging.append(keyed, [unit], found.rejected, found.status)
+        self.staging.append(keyed, units, found.rejected, found.status)
 
 
 def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
@@ -173,20 +213,17 @@ def run_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the ingestion query; with `available_now` it drains what has landed and stops.
-
-    A drain takes everything at once, whatever the stream's files per batch.
-    """
+    """Start the ingestion query; with `available_now` it drains what has landed, settles it and stops."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        ingest.handle(batch, f"{_checkpoint_id(batch.sparkSession, checkpoint)} batch {number}")
+        unit = f"{_checkpoint_id(batch.sparkSession, checkpoint)} batch {number}"
+        (ingest.take if available_now else ingest.handle)(batch, unit)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
-        # `once` is the trigger without a limit on files. If a batch was cut short, the first start only repeats that one.
-        for _ in range(2):
-            query = writer.trigger(once=True).start()
-            query.awaitTermination()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        ingest.settle(_checkpoint_id(ingest.staging.spark, checkpoint))
         return query
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotestar import jobs
@@ -134,9 +135,27 @@ def test_files_out_of_landing_order_give_first_deliveries(spark, data_dir, scrat
         part.coalesce(1).write.mode("append").parquet(landing)
     staging = StagingTable(spark, os.path.join(scratch, "stage"), base=base)
     stream = ingest.archive_stream(spark, landing, files_per_batch=1)
-    ingest.run_ingest(stream, ingest.ArchiveIngest(staging), os.path.join(scratch, "checkpoint"))
+    totals = ingest.rows_per_trade_date_totals(spark, os.path.join(scratch, "totals"))
+    body, checkpoint = ingest.ArchiveIngest(staging, [(totals, lambda rows: rows)]), os.path.join(scratch, "checkpoint")
+    # A drain that stops in its last micro-batch: the others are in the backlog, and nothing is staged yet.
+    take, taken = body.take, []
+
+    def stop_at_the_third(batch, unit):
+        taken.append(unit)
+        if len(taken) == 3:
+            raise RuntimeError("stopped")
+        take(batch, unit)
+
+    body.take = stop_at_the_third
+    with pytest.raises(StreamingQueryException):
+        ingest.run_ingest(stream, body, checkpoint)
+    assert not staging.commits()
+    body.take = lambda batch, unit: (taken.append(unit), take(batch, unit))
+    ingest.run_ingest(stream, body, checkpoint)
+    assert len(taken) == 4 and len(set(taken)) == 3  # only the micro-batch at work is repeated
     got = staging.appended_with_source().orderBy("id_pregao").collect()
     assert [(r.source_path, r.line_no) for r in got] == _expected(spark, landing, base)
+    assert sum(r.quote_rows for r in totals.current().collect()) == len(got)
 
 
 def test_a_new_checkpoint_loses_no_file(spark, data_dir, scratch):
