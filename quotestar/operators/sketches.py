@@ -1,12 +1,13 @@
 """Approximate aggregates with stated error bounds.
 
-Each keeps a fixed-size summary per group (a HyperLogLog++ register set, a
-quantile summary), merged across tasks, so memory per group does not grow
+Each keeps a fixed-size summary per group (a HyperLogLog++ register set, the most
+frequent items, a quantile summary), merged across tasks, so memory per group does not grow
 with the rows.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # 2 ** 14 registers: a relative standard deviation below 1 %. A sketch lists its
 # values while they are few, so small counts are exact.
 SKETCH_SIZE = 14
+# Groups of tasks whose summaries of frequent items are merged before all are.
+MERGED_AT_ONCE = 256
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -24,15 +27,26 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str) -> DataFram
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding at least `share` of all rows (NULL keys count in the total only).
+    """Keys that hold at least `share` of all rows, with estimated counts (NULL keys count in the total only).
 
-    Counts are combined map-side per task, so the shuffle carries at most
-    one row per key and task; the threshold is a scalar subquery over the
-    full row count. The counts are exact, which meets any error bound.
+    Each task keeps the most frequent keys in a summary of fixed size, so memory
+    and shuffle do not grow with the number of rare keys. Summaries are merged in
+    groups first, so the last task has a bounded number of them too. Counts are too
+    high by at most a fiftieth of the threshold: every key at the threshold is found,
+    and none below 98 % of it.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") >= total * F.lit(Decimal(str(share))))
+    tracked = 1 << math.ceil(math.log2(50 * 3.5 / share))  # the error is at most 3.5 / tracked of all rows
+    name = key.replace("`", "``")
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGED_AT_ONCE)).alias("part")
+    parts = df.groupBy(group).agg(
+        F.expr(f"approx_top_k_accumulate(`{name}`, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)").alias("summary"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    whole = parts.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("n"))
+    most = math.ceil(1.1 / share)  # more keys than can reach 98 % of the threshold
+    found = whole.select("n", F.explode(F.expr(f"approx_top_k_estimate(summary, {most})")).alias("found"))
+    hitters = found.where(F.col("found.count") >= F.col("n") * F.lit(Decimal(str(share))))
+    return hitters.select(F.col("found.item").alias(key), F.col("found.count").alias("rows"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: tuple[float, ...], accuracy: int = 10000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotestar.operators.graph import component_labels, component_sizes
 from quotestar.operators.keys import assign_ids
 from quotestar.operators.relational import insert_if_absent
+from quotestar.operators.sketches import heavy_hitters
 from quotestar.operators.streaks import longest_runs
 
 
@@ -21,6 +22,20 @@ def test_assign_ids_is_consecutive_and_partitioning_free(spark):
         assert {(r.source_path, r.line_no): r.id_pregao for r in got} == expected
 
 
+def test_heavy_hitters_among_many_rare_keys(spark):
+    """One key in a tenth of all rows, one at the threshold, one below it and 200,000 rare ones."""
+    common = {"often": 50_000, "exactly": 5_000, "below": 4_800}
+    n = 500_000
+    i = F.col("id")
+    key = F.when(i < 50_000, "often").when(i < 55_000, "exactly").when(i < 59_800, "below").when(i < 100_000, None).otherwise(F.concat(F.lit("rare"), i % 200_000))
+    rows = spark.range(n).select(key.alias("a key")).repartition(20)
+    got = {r["a key"]: r["rows"] for r in heavy_hitters(rows, "a key", 0.01).collect()}
+    assert set(got) == {"often", "exactly"}
+    assert all(0 <= found - common[k] <= 0.001 * n for k, found in got.items())
+    assert heavy_hitters(rows.where("false"), "a key", 0.01).count() == 0
+    assert heavy_hitters(rows.where("`a key` is null"), "a key", 0.01).count() == 0
+
+
 def _union_find(tickers, edges):
     parent = {}
 
