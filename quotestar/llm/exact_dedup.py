@@ -7,6 +7,9 @@ positions were kept. Only those rows are shuffled and compared by their full
 hash; the rest pass straight through. A false positive costs a little shuffle
 and never changes the result, so a filter that is small for its input makes
 the job slower, not wrong.
+
+A text that many rows share makes a hot group. There can only be a few of those, so
+every task holds what was found of them, and their rows are not shuffled to meet it.
 """
 
 from __future__ import annotations
@@ -20,11 +23,20 @@ from pyspark.sql import functions as F
 
 from quotestar.llm.storage import shared_copy
 
-# 16 MB of filter: one false positive in a thousand up to about two million texts.
-FILTER_BITS = 1 << 27
+# Bits of the filter for each text: about one false positive in 250.
+BITS_PER_TEXT = 32
+# The filter grows with the table up to 128 MB, which hold that rate for 33 million texts.
+MOST_FILTER_BITS = 1 << 30
+# Groups that hold more than this part of all texts are sent to every task; there are at most as many.
+HOT_PART = 1000
 BITMAP_BITS = 32_768  # of each bitmap that Spark's bitmap functions make
 
 
+def _filter_bits(texts: int) -> int:
+    """The size of a filter for so many texts: a power of two."""
+    return min(MOST_FILTER_BITS, max(BITMAP_BITS, 1 << (BITS_PER_TEXT * texts).bit_length()))
+
+
 def _positions(sha256: Column, filter_bits: int) -> list[Column]:
     """Two independent positions, from 1, from the first 28 hexadecimal digits of a hash."""
     part = lambda start: F.conv(F.substring(sha256, start, 14), 16, 10).cast("long") % filter_bits + 1
@@ -67,8 +79,23 @@ def _maybe_repeated(hashes: DataFrame, filter_bits: int):
     return lambda sha256: test(*_positions(sha256, filter_bits))
 
 
+def _with_groups(candidates: DataFrame, groups: DataFrame, texts: int) -> DataFrame:
+    """Each candidate with the `first` and `group_size` of its group, of `texts` rows in all.
+
+    Rows of a hot group stay where they are. In the shuffle for the others they
+    have keys of their own, so no task gets a large group.
+    """
+    hot = groups.where(F.col("group_size") * HOT_PART > texts).select("text_sha256", F.struct("first", "group_size").alias("hot"))
+    routed = candidates.join(F.broadcast(hot), "text_sha256", "left")
+    key = F.when(F.col("hot").isNull(), F.col("text_sha256")).otherwise(F.col("row_no").cast("string"))
+    others = groups.select(F.col("text_sha256").alias("key"), F.struct("first", "group_size").alias("found"))
+    return routed.withColumn("key", key).join(others, "key", "left").withColumn("found", F.coalesce("hot", "found")).select(
+        *candidates.columns, "found.*"
+    )
+
+
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """Say for each row which row of its group of equal texts stays.
 
@@ -76,17 +103,19 @@ def exact_duplicates(
     counts as empty. The row with the most code points stays, then the one
     with the smallest id; a null id comes last, and of rows alike in both one
     stays. Returns one row per row: the id column, keep_id, group_size, kept,
-    text_sha256. Other columns are ignored.
+    text_sha256. Other columns are ignored. The filter's size follows the number
+    of rows unless `filter_bits` says otherwise.
     """
     text = F.col(text_col)
     hashed = docs.select(
         id_col, F.char_length(F.coalesce(text, F.lit(""))).alias("n_chars"), _text_sha256(text).alias("text_sha256")
     )
     rows = shared_copy(hashed.withColumn("row_no", F.monotonically_increasing_id()), "exact_duplicates")
-    maybe = _maybe_repeated(rows, filter_bits)(F.col("text_sha256"))
+    texts = rows.count()
+    maybe = _maybe_repeated(rows, filter_bits or _filter_bits(texts))(F.col("text_sha256"))
     candidates = rows.where(maybe)
     groups = candidates.groupBy("text_sha256").agg(_first(id_col), F.count("*").alias("group_size"))
-    grouped = candidates.join(groups, "text_sha256").select(
+    grouped = _with_groups(candidates, shared_copy(groups, "repeated_texts"), texts).select(
         id_col,
         F.col("first.id").alias("keep_id"),
         "group_size",
@@ -100,7 +129,7 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """The rows that stay by `exact_duplicates`, with all their columns.
 
@@ -114,7 +143,8 @@ def drop_exact_duplicates(
         F.char_length(F.coalesce(text_col, F.lit(""))).alias("n_chars"),
         _text_sha256(F.col(text_col)).alias("text_sha256"),
     )
-    maybe = _maybe_repeated(rows.select("text_sha256"), filter_bits)(F.col("text_sha256"))
+    hashes = rows.select("text_sha256")
+    maybe = _maybe_repeated(hashes, filter_bits or _filter_bits(docs.count()))(F.col("text_sha256"))
     candidates = shared_copy(rows.where(maybe).withColumn("row_no", F.monotonically_increasing_id()), "repeated_texts")
     stay = candidates.groupBy("text_sha256").agg(_first("id")).select("first.row_no")
     kept = candidates.join(stay, "row_no", "left_semi")
