@@ -21,14 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotestar.llm.groups import with_groups
 from quotestar.llm.storage import shared_copy
 
 # Bits of the filter for each text: about one false positive in 250.
 BITS_PER_TEXT = 32
 # The filter grows with the table up to 128 MB, which hold that rate for 33 million texts.
 MOST_FILTER_BITS = 1 << 30
-# Groups that hold more than this part of all texts are sent to every task; there are at most as many.
-HOT_PART = 1000
 BITMAP_BITS = 32_768  # of each bitmap that Spark's bitmap functions make
 
 
@@ -79,21 +78,6 @@ def _maybe_repeated(hashes: DataFrame, filter_bits: int):
     return lambda sha256: test(*_positions(sha256, filter_bits))
 
 
-def _with_groups(candidates: DataFrame, groups: DataFrame, texts: int) -> DataFrame:
-    """Each candidate with the `first` and `group_size` of its group, of `texts` rows in all.
-
-    Rows of a hot group stay where they are. In the shuffle for the others they
-    have keys of their own, so no task gets a large group.
-    """
-    hot = groups.where(F.col("group_size") * HOT_PART > texts).select("text_sha256", F.struct("first", "group_size").alias("hot"))
-    routed = candidates.join(F.broadcast(hot), "text_sha256", "left")
-    key = F.when(F.col("hot").isNull(), F.col("text_sha256")).otherwise(F.col("row_no").cast("string"))
-    others = groups.select(F.col("text_sha256").alias("key"), F.struct("first", "group_size").alias("found"))
-    return routed.withColumn("key", key).join(others, "key", "left").withColumn("found", F.coalesce("hot", "found")).select(
-        *candidates.columns, "found.*"
-    )
-
-
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
@@ -115,11 +99,12 @@ def exact_duplicates(
     maybe = _maybe_repeated(rows, filter_bits or _filter_bits(texts))(F.col("text_sha256"))
     candidates = rows.where(maybe)
     groups = candidates.groupBy("text_sha256").agg(_first(id_col), F.count("*").alias("group_size"))
-    grouped = _with_groups(candidates, shared_copy(groups, "repeated_texts"), texts).select(
+    met = with_groups(candidates, shared_copy(groups, "repeated_texts"), "text_sha256", "group_size", texts, F.col("row_no"))
+    grouped = met.select(
         id_col,
-        F.col("first.id").alias("keep_id"),
-        "group_size",
-        (F.col("row_no") == F.col("first.row_no")).alias("kept"),
+        F.col("group.first.id").alias("keep_id"),
+        "group.group_size",
+        (F.col("row_no") == F.col("group.first.row_no")).alias("kept"),
         "text_sha256",
     )
     single = rows.where(~maybe).select(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from quotestar.llm.groups import with_groups
 from quotestar.llm.storage import open_store, shared_copy, work_uri
 from quotestar.llm.texts import small_batches
 
@@ -100,8 +101,9 @@ def write_archives(
     # One row for each content that is there more than once; tasks count before they shuffle.
     sizes = pages.select(F.col(id_col).alias("id"), F.sha1(content).alias("sha1"), F.octet_length(content).alias("size"))
     repeated = sizes.where(F.col("size") >= revisit_bytes).groupBy("sha1").agg(F.max("id").alias("response"), F.count("*").alias("n"))
-    linked = rows.join(repeated.where("n > 1").drop("n"), "sha1", "left")
-    refers = F.when(F.col("id") != F.col("response"), F.col("response"))
+    groups = shared_copy(repeated.where("n > 1"), "repeated_pages")
+    linked = with_groups(rows, groups, "sha1", "n", pages.count(), F.xxhash64("id", "url"))
+    refers = F.when(F.col("id") != F.col("group.response"), F.col("group.response"))
     records = linked.select("id", "url", "page", refers.alias("refers_to"))
     more = "url string, archive string, offset long, length long, payload_digest string, record_type string"
     schema = T.StructType([T.StructField(id_col, pages.schema[id_col].dataType), *T._parse_datatype_string(more).fields])

@@ -10,7 +10,7 @@ from odd_documents import SCHEMA, odd_documents, odd_rows
 
 from pyspark.sql import functions as F
 
-from quotestar.llm import exact_dedup
+from quotestar.llm import groups
 from quotestar.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 
@@ -37,7 +37,7 @@ def test_groups_match_a_plain_grouping(spark, filter_bits):
 @pytest.mark.parametrize("hot_part", [1000, 2, 1])
 def test_a_text_in_a_third_of_all_rows(spark, monkeypatch, hot_part):
     """Hot or not, a group gives the same result."""
-    monkeypatch.setattr(exact_dedup, "HOT_PART", hot_part)
+    monkeypatch.setattr(groups, "HOT_PART", hot_part)
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 1, "hot").otherwise(F.concat(F.lit("t"), F.floor(F.col("id") / 3))).alias("text"))
     for row in exact_duplicates(docs).collect():
         hot = row.doc_id % 3 == 1
