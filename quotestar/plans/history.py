@@ -40,5 +40,10 @@ def historized_tickers(days: DataFrame) -> DataFrame:
 
 
 def historized_fact(fact: DataFrame, days: DataFrame) -> DataFrame:
-    """Fact rows with the version of their ticker on their trade date; NULL without a trade date."""
-    return fact.join(days.select("cod_negociacao", "data_pregao", "version"), ["cod_negociacao", "data_pregao"], "left")
+    """Fact rows with the version of their ticker on their trade date; NULL without a trade date.
+
+    There are nearly as many ticker days as quotes, but their files are so small that
+    Spark would take them for a table to broadcast; both sides are shuffled instead.
+    """
+    versions = days.select("cod_negociacao", "data_pregao", "version").hint("merge")
+    return fact.join(versions, ["cod_negociacao", "data_pregao"], "left")

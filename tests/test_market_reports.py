@@ -63,3 +63,11 @@ def test_a_name_that_returns_begins_a_new_version(spark):
     assert [(r.version, r.valid_from, r.valid_to, r.nome_empresa, r.quote_rows) for r in versions] == [
         (1, day(3), day(3), "ALFA", 2), (2, day(4), day(6), "BETA", 3), (3, day(7), None, "ALFA", 2),
     ]
+
+
+def test_ticker_days_are_not_broadcast_to_the_fact(spark, scratch):
+    stage = staged(spark, [{"data_pregao": dt.date(2022, 1, n), "nome_empresa": name} for n, name in ((3, "ALFA"), (4, "BETA"), (4, "BETA"))] + [{}])
+    history.ticker_days(stage).write.parquet(f"{scratch}/days")
+    fact = history.historized_fact(stage, spark.read.parquet(f"{scratch}/days"))
+    assert sorted((r.id_pregao, r.version) for r in fact.collect()) == [(1, 1), (2, 2), (3, 2), (4, None)]
+    assert "Broadcast" not in fact._jdf.queryExecution().executedPlan().toString()
