@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -89,6 +90,22 @@ def test_a_damaged_archive_gives_no_lines_and_stops_nothing(spark):
     assert status == {"x/1/COTAHIST_D02012024.ZIP": (True, True, False), "x/2/COTAHIST_D02012024.ZIP": (True, True, True)}
 
 
+def test_archives_reach_python_in_small_pieces(spark):
+    """Random digits hardly shrink, so the archive is larger than what may wait in memory."""
+    digits = random.Random(1)
+    text = "\n".join(f"{digits.getrandbits(800):x}" for _ in range(100_000))
+    large, small = zip_member("COTAHIST_A2023.TXT", text), zip_member("COTAHIST_A2023.TXT", "one\ntwo")
+    assert len(large) > zips.SPOOL_BYTES
+    contents = [large, b"", small, large[: zips.PIECE_BYTES], None]
+    rows = [(f"x/{i}/COTAHIST_A2023.ZIP", content) for i, content in enumerate(contents)]
+    landing = spark.createDataFrame(rows, "path string, content binary").coalesce(1)
+    assert max(len(r.content or b"") for r in zips.in_pieces(landing).collect()) == zips.PIECE_BYTES
+    read = zips.read_archives(landing)
+    lines = {r.source_path: r["count"] for r in zips.lines_of(read).groupBy("source_path").count().collect()}
+    assert lines == {"x/0/COTAHIST_A2023.ZIP": 100_000, "x/2/COTAHIST_A2023.ZIP": 2}
+    assert sorted((r.source_path[2], r.is_whole) for r in zips.status_of(read).collect()) == [("0", True), ("1", False), ("2", True), ("3", False), ("4", False)]
+
+
 def test_records_drop_first_and_last_line(landing):
     lines = zips.read_zip_lines(landing)
     records = {(r.source_path, r.line_no) for r in zips.drop_header_and_trailer(lines).collect()}
