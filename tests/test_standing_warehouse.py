@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotestar import jobs
 from quotestar.__main__ import main
-from quotestar.plans import loads, rebuild
+from quotestar.plans import analytics, loads, rebuild
 from quotestar.plans.warehouse import Warehouse, published_reports
 from quotestar.schemas import PARSED_COLUMNS, STAR_TABLES
 from quotestar.sinks.warehouse import StarCatalog
@@ -115,6 +116,30 @@ def test_several_nights_at_once_are_the_same_as_one_by_one_and_as_a_full_rebuild
     assert last.published and last.stage_rows == before == last.published_fact_rows
 
 
+def test_archives_of_one_file_are_unzipped_in_several_tasks(spark, archives):
+    some = archives.limit(4).coalesce(1)
+    assert loads.in_tasks_of_their_own(some, 4).select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_reports_add_up_each_part_of_the_fact_once(spark):
+    """Made-up quotes in three parts; a maximum or a volume may be missing, and so may a date."""
+    quote = lambda part, ticker, kind, day, price, volume: (part, ticker, kind, day and dt.date.fromisoformat(day), price, volume)
+    rows = [
+        quote("a", "X1", "ON", "2022-01-03", 5, 10), quote("a", "X1", "ON", "2022-01-04", 7, None), quote("a", "Y1", "PN", None, None, 4),
+        quote("b", "X1", "PN", "2022-01-04", None, 1), quote("b", "Y1", "ON", "2023-01-04", 9, 30), quote("c", "Y1", "ON", "2023-01-04", 8, 2),
+    ]
+    schema = "part string, cod_negociacao string, especificacao_papel string, data_pregao date, preco_maximo decimal(13,2), volume_total_negociado long"
+    fact = spark.createDataFrame([(*row[:4], row[4] and Decimal(row[4]), row[5]) for row in rows], schema)
+    companies = spark.createDataFrame([("X1", "ALFA"), ("Y1", "BETA")], "cod_negociacao string, nome_empresa string")
+    sums = analytics.condensed(fact, "part")
+    for parts in (["a"], ["a", "b"], ["a", "b", "c"]):
+        own = lambda rows: rows.where(F.col("part").isin(parts))
+        for report in (analytics.top_volume_ticker_per_year, analytics.top_companies_by_sessions, analytics.quotes_per_company):
+            assert report(own(sums["ticker_years"]), companies).collect() == report(own(fact), companies).collect()
+        assert analytics.highest_price_class(own(sums["classes"])).collect() == analytics.highest_price_class(own(fact)).collect()
+        assert analytics.busiest_days(own(sums["days"])).collect() == analytics.busiest_days(own(fact)).collect()
+
+
 def test_a_load_opens_only_the_files_of_its_own_archives(spark, archives, scratch):
     parts = f"{scratch}/landed.parquet"
     archives.drop("stored_in").repartitionByRange(8, "run_date").write.parquet(parts)
