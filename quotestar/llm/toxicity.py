@@ -72,8 +72,9 @@ class TextCnn:
 
     def responses(self, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The response of each filter at each word, and its highest response in each text."""
-        vectors, n = self.embeddings[row], len(row) - PADDING
-        found = [sum(vectors[j : n + j] @ kernel[j] for j in range(len(kernel))) for kernel in self.filters]
+        # A matrix product may round a word's sum differently beside other texts. It is taken in doubles, so that rounding to floats levels this.
+        vectors, n = self.embeddings[row].astype(np.float64), len(row) - PADDING
+        found = [sum(vectors[j : n + j] @ kernel[j] for j in range(len(kernel))).astype(np.float32) for kernel in self.filters]
         found = np.concatenate(found, axis=1) + self.biases
         bounds = np.stack([starts, ends], axis=1).ravel()
         return found, np.maximum(np.maximum.reduceat(found, bounds)[::2], 0)
@@ -85,7 +86,7 @@ class TextCnn:
             n = 1 + np.searchsorted(np.cumsum([len(part) for _, part in parts[:TOGETHER]]), PART_WORDS)
             some, parts = parts[:n], parts[n:]
             np.maximum.at(highest, [i for i, _ in some], self.responses(*_joined([part for _, part in some]))[1])
-        return highest @ self.output + self.offset
+        return (highest * self.output).sum(axis=1) + self.offset
 
     def scores(self, texts: list[np.ndarray]) -> np.ndarray:
         """From 0 to 1; a text is taken for toxic from 0.5 on."""

@@ -68,3 +68,12 @@ def test_the_order_of_rows_changes_nothing(spark):
         labels = spark.createDataFrame([(i, toxic) for i, _, toxic in order], "doc_id long, toxic int")
         found.append({r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()})
     assert found[0] == found[1]
+
+
+def test_a_score_does_not_depend_on_the_texts_read_with_it():
+    rows = labelled_rows(300)
+    texts = [word_buckets(text) for _, text, _ in rows]
+    model = train(texts, np.array([toxic for *_, toxic in rows], bool))
+    together = model.scores(texts)
+    assert [model.scores([text])[0] for text in texts] == together.tolist()
+    assert model.scores(texts[7:])[::-1].tolist() == together[7:][::-1].tolist() == model.scores(texts[:6:-1]).tolist()
