@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 2 << 20
+# Of the C library, where it has one: for what numpy and the tokenizer freed.
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Return memory that is free, but still held for later use, to the machine.
+
+    Workers outlive their tasks and each other's stages, so what they hold adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    if TRIM:
+        TRIM(0)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,6 +31,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+            release_memory()
 
 
 def map_texts(

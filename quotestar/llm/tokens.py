@@ -73,17 +73,16 @@ class WordEncoder:
         """All ids in one array, and where each text's ids end in it; a null text is empty."""
         if len(self._numbers) > self._most_words:
             self._forget()
-        words = [WORD.findall(text or "") for text in texts]
-        last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        each = chain.from_iterable(chain(some, (None,)) for some in words)
-        numbers = np.fromiter(map(self._numbers.__getitem__, each), np.int64, last[-1] if len(last) else 0)
+        # Words are cut text by text, so those of a whole batch are never held at once; None, number 0, ends a text.
+        words = chain.from_iterable(chain(WORD.findall(text or ""), (None,)) for text in texts)
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64)
         if self._numbers.new:
             ids, counts = self._encode_words(self._numbers.new)
             self._ids = np.concatenate([self._ids, ids])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
             self._numbers.new = []
         ids, ends = take_runs(self._ids, self._ends, numbers)
-        return ids, ends[last - 1]
+        return ids, ends[numbers == 0]
 
 
 @lru_cache(maxsize=2)
