@@ -30,6 +30,8 @@ WINDOW = 3
 BITMAP_BITS = 1 << 27
 # Tasks hold a bitmap of rows of up to 64 MB, in pieces of 4 KB; with more, all texts are shuffled.
 MOST_PIECES = 16_384
+# Places of repeated passages are sent to every task, for so many rows together, while they take no more than 64 MB.
+BLOCK_ROWS, MOST_PLACES = 256, 64 << 20
 # A part of a long line: 50 to 100 characters up to the end of a sentence, else up to a space, else as many as there are.
 # The line break before it does not count, so a line is cut alike wherever it stands.
 PART = (
@@ -88,12 +90,37 @@ def _marked(rows: DataFrame, bitmap: DataFrame, position: Column) -> DataFrame:
     return met.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("marked"))
 
 
+def _block() -> Column:
+    """The first row number of a row's block."""
+    return F.col("row_no") - F.col("row_no") % BLOCK_ROWS
+
+
+def _places(spans: DataFrame) -> DataFrame:
+    """The spans of each block of consecutive rows as one short text, such as `;7:0,12-3,12;9:4-4`."""
+    listed = lambda name: F.array_join(F.col(name).cast("array<string>"), ",")
+    entry = F.concat(F.lit(";"), F.col("row_no") % BLOCK_ROWS, F.lit(":"), listed("begins"), F.lit("-"), listed("ends"))
+    return spans.groupBy(_block().alias("block")).agg(F.listagg(entry).alias("places"))
+
+
+def _with_places(held: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents with their begins and ends from `places`, which every task holds, so no text is moved."""
+    met = held.join(F.broadcast(places), _block() == F.col("block"), "left")
+    after = F.split_part("places", F.concat(F.lit(";"), F.col("row_no") % BLOCK_ROWS, F.lit(":")), F.lit(2))
+    own = met.select(*held.columns, F.split_part(after, F.lit(";"), F.lit(1)).alias("own"))
+    part = lambda i: F.when(F.col("own") != "", F.split(F.split_part("own", F.lit("-"), F.lit(i)), ",").cast("array<int>"))
+    return own.select(*held.columns, part(1).alias("begins"), part(2).alias("ends"))
+
+
 def _with_spans(held: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with the begins and ends of their repeated passages, if they have any.
 
-    A bit for each document says which ones these are, so the texts of all
-    others stay where they are.
+    The texts stay where they are while these places are few enough for every
+    task. With more, a bit for each document says which ones have any, and only
+    their texts are shuffled.
     """
+    places = shared_copy(_places(spans), "line_dedup_places")
+    if (places.agg(F.sum(F.octet_length("places"))).first()[0] or 0) <= MOST_PLACES:
+        return _with_places(held, places)
     row = F.col("row_no") + 1
     bitmap = shared_copy(_bitmap(spans, row), "line_dedup_rows")
     if bitmap.count() > MOST_PIECES:

@@ -44,9 +44,11 @@ def plain(rows: list[tuple]) -> list[tuple]:
     return out
 
 
+@pytest.mark.parametrize("most_places", [64 << 20, -1])
 @pytest.mark.parametrize("most_pieces", [16_384, 0])
-def test_odd_documents(spark, monkeypatch, most_pieces):
+def test_odd_documents(spark, monkeypatch, most_pieces, most_places):
     monkeypatch.setattr(line_dedup, "MOST_PIECES", most_pieces)
+    monkeypatch.setattr(line_dedup, "MOST_PLACES", most_places)
     rows = sorted(((i, t) for i, t, *_ in odd_rows()), key=lambda r: (r[0] is None, r[0] or 0))
     found = dedup_lines(odd_documents(spark, lang="n_lines", source="row_no")).collect()
     # Two rows share id 13, and either may come first.
@@ -100,5 +102,20 @@ def test_long_passages_on_one_line_and_copies_of_short_texts(spark):
     assert (left[4], left[5], left[6], left[8], left[13]) == (rows[3][1], "", rows[5][1], "Title", "Title")
 
 
+def test_texts_are_not_shuffled_to_meet_their_passages(spark):
+    # Made-up lines; every third text holds the same passage twice.
+    passage = lambda i: "\n".join(f"line {j} of passage {i}" for j in range(4))
+    rows = [(i, f"own {i}\n{passage(i % 3 and i)}\nown too {i}\nand {i}\nmore {i}\n{passage(i % 3 and -i)}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = dedup_lines(docs)
+        assert sorted(map(tuple, found.collect())) == plain(rows)
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], SCHEMA)).count() == 0
