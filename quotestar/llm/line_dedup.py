@@ -153,9 +153,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     bitmap = shared_copy(_bitmap(counts.where("n > 1"), bit(F.col("short"))), "line_dedup_windows")
     # Together 128 bits, so different passages do not meet.
     hashed = F.transform(places, lambda i: F.struct(F.xxhash64(held_lines(i)).alias("short"), F.xxhash64(F.lit("more"), held_lines(i)).alias("more")))
-    row = F.struct(F.col("id").isNull(), "id", "row_no").alias("row")
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_no").alias("row")
     every = lined.select(row, F.posexplode(hashed).alias("place", "window"))
-    windows = _marked(every, bitmap, bit(F.col("window.short"))).where("marked").drop("marked")
+    # Written, since it is read twice and hashing all windows takes far longer than reading these few.
+    windows = shared_copy(_marked(every, bitmap, bit(F.col("window.short"))).where("marked").drop("marked"), "line_dedup_repeats")
     at = F.struct("row", "place")
     # Counted before the shuffle, so a window in a third of all documents is a row per task.
     repeated = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
